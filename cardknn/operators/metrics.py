@@ -36,10 +36,17 @@ def tag_outcomes(predictions: DataFrame, positive: int = 1) -> DataFrame:
     return predictions.withColumn("outcome", outcome(positive=positive))
 
 
-def confusion_counts(positive: int = 1, label: str = "label", prediction: str = "prediction") -> list[Column]:
-    """Aggregate expressions for tp, fp, fn, tn as BIGINT."""
-    actual_pos = F.col(label) == F.lit(positive)
-    predicted_pos = F.col(prediction) == F.lit(positive)
+def _positive(positive: int | Column) -> Column:
+    return positive if isinstance(positive, Column) else F.lit(positive)
+
+
+def confusion_counts(positive: int | Column = 1, label: str = "label", prediction: str = "prediction") -> list[Column]:
+    """Aggregate expressions for tp, fp, fn, tn as BIGINT.
+
+    ``positive`` is the positive class, or a column holding it per row.
+    """
+    actual_pos = F.col(label) == _positive(positive)
+    predicted_pos = F.col(prediction) == _positive(positive)
     return [
         F.count_if(actual_pos & predicted_pos).cast("bigint").alias("tp"),
         F.count_if(~actual_pos & predicted_pos).cast("bigint").alias("fp"),
@@ -64,7 +71,7 @@ def ratios(tp="tp", fp="fp", fn="fn", tn="tn") -> list[Column]:
     ]
 
 
-def evaluate(predictions: DataFrame, positive: int = 1, by: Sequence[str] = ()) -> DataFrame:
+def evaluate(predictions: DataFrame, positive: int | Column = 1, by: Sequence[str] = ()) -> DataFrame:
     """tp, fp, fn, tn, accuracy, precision, recall, f_measure (per ``by``).
 
     Without ``by`` the result is exactly one row, also for no predictions.

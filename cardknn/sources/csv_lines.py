@@ -12,18 +12,17 @@ v1..v28, amount, label. Deliveries are dirty, so every line gets a status:
 
 Before the checks a trailing carriage return is dropped, and each field is
 trimmed of spaces and stripped of one pair of enclosing double quotes. The
-fixed layout is unrolled into per-field expressions, so parsing stays in
-code-generated JVM expressions with no Python in the loop.
+cleaned fields are computed once per line into an array column; the checks
+and the parse then read that array. Everything runs as built-in JVM
+expressions, with no Python in the loop.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardknn.functions.numbers import is_decimal_number, is_whole
+from cardknn.functions.numbers import DECIMAL_NUMBER, is_finite, is_whole
 
 N_FIELDS = 31
 HEADER_FIRST_FIELD = "elapsed_s"
@@ -32,71 +31,74 @@ REJECT_REASONS = ("field_count", "bad_number", "bad_label")
 INT_MAX = 2147483647
 
 
-def _raw_fields(line: Column) -> Column:
-    text = F.regexp_replace(line, r"\r$", "")
-    return F.split(text, ",", -1)
+def _number_ok(x: Column) -> Column:
+    return x.rlike(DECIMAL_NUMBER) & is_finite(x.try_cast("double"))
 
 
-def _field(raw: Column, i: int) -> Column:
-    """Field i (0-based): trimmed of spaces, one pair of quotes removed."""
-    value = F.trim(F.try_element_at(raw, F.lit(i + 1)))
-    return F.regexp_replace(value, r'^"(.*)"$', "$1")
+def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``_text`` (no trailing CR), ``_raw`` (split) and ``_fields`` (cleaned)."""
+    text = F.regexp_replace(F.col(line), r"\r$", "")
+    return (
+        lines.withColumn("_text", text)
+        .withColumn("_raw", F.split(F.col("_text"), ",", -1))
+        .withColumn(
+            "_fields",
+            F.transform("_raw", lambda x: F.regexp_replace(F.trim(x), r'^"(.*)"$', "$1")),
+        )
+    )
 
 
-def line_status(line: str | Column = "line") -> Column:
-    """The status of one raw line (see the module docstring)."""
-    line_c = F.col(line) if isinstance(line, str) else line
-    text = F.regexp_replace(line_c, r"\r$", "")
-    raw = F.split(text, ",", -1)
-    fields = [_field(raw, i) for i in range(N_FIELDS)]
-    numbers_ok = reduce(lambda a, b: a & b, [is_decimal_number(f) for f in fields[:30]])
-    label_value = fields[30].try_cast("double")
-    label_ok = (
-        is_decimal_number(fields[30])
-        & is_whole(label_value)
-        & (F.abs(label_value) <= F.lit(float(INT_MAX)))
-    )
+def _status() -> Column:
+    fields = F.col("_fields")
+    label_text = F.try_element_at(fields, F.lit(N_FIELDS))
+    label_value = label_text.try_cast("double")
+    numbers_ok = F.forall(F.slice(fields, 1, N_FIELDS - 1), _number_ok)
+    label_ok = _number_ok(label_text) & is_whole(label_value) & (F.abs(label_value) <= F.lit(float(INT_MAX)))
     return (
-        F.when(text.rlike(r"^\s*$"), F.lit("blank"))
-        .when(F.trim(F.try_element_at(raw, F.lit(1))) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
-        .when(F.size(raw) != F.lit(N_FIELDS), F.lit("field_count"))
-        .when(~numbers_ok, F.lit("bad_number"))
-        .when(~label_ok, F.lit("bad_label"))
+        F.when(F.col("_text").rlike(r"^\s*$"), F.lit("blank"))
+        .when(F.trim(F.try_element_at(F.col("_raw"), F.lit(1))) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
+        .when(F.size("_raw") != F.lit(N_FIELDS), F.lit("field_count"))
+        .when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("bad_number"))
+        .when(~F.coalesce(label_ok, F.lit(False)), F.lit("bad_label"))
         .otherwise(F.lit("ok"))
     )
 
 
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``status`` to every line."""
-    return lines.withColumn("status", line_status(line))
+    """Add ``status`` (and the helper columns ``_text``, ``_raw``, ``_fields``)."""
+    return with_fields(lines, line).withColumn("status", _status())
+
+
+def _features() -> Column:
+    return F.transform(F.slice("_fields", 1, N_FIELDS - 1), lambda x: x.try_cast("double"))
 
 
-def parsed_fields(line: str = "line") -> tuple[Column, Column]:
-    """(features: the 30 numbers as ARRAY<DOUBLE>, label: INT) of a valid line."""
-    raw = _raw_fields(F.col(line))
-    fields = [_field(raw, i) for i in range(N_FIELDS)]
-    features = F.array(*[f.try_cast("double") for f in fields[:30]])
-    label = fields[30].try_cast("double").cast("int")
-    return features, label
+def _label() -> Column:
+    return F.try_element_at(F.col("_fields"), F.lit(N_FIELDS)).try_cast("double").cast("int")
+
+
+def accepted_from(classified: DataFrame) -> DataFrame:
+    """Typed rows of the valid lines of a classified table."""
+    return classified.where(F.col("status") == "ok").select(
+        "file_name", "line_no", _features().alias("features"), _label().alias("label")
+    )
+
+
+def rejected_from(classified: DataFrame) -> DataFrame:
+    """Rejected lines of a classified table, with the first rule they break."""
+    return classified.where(F.col("status").isin(list(REJECT_REASONS))).select(
+        "file_name", "line_no", "line", F.col("status").alias("reason")
+    )
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as typed rows: ``file_name, line_no, features, label``."""
-    features, label = parsed_fields()
-    return (
-        classify_lines(lines)
-        .where(F.col("status") == "ok")
-        .select("file_name", "line_no", features.alias("features"), label.alias("label"))
-    )
+    return accepted_from(classify_lines(lines))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Non-skipped invalid lines with the first rule they break."""
-    return (
-        classify_lines(lines)
-        .where(F.col("status").isin(list(REJECT_REASONS)))
-        .select("file_name", "line_no", "line", F.col("status").alias("reason"))
-    )
+    return rejected_from(classify_lines(lines))
 
 
 def ingest_summary(lines: DataFrame) -> DataFrame:
@@ -117,21 +119,18 @@ def ingest_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def label_first_text(line: str = "line") -> Column:
-    """A valid line rewritten as: label, then fields 1-30, comma-joined.
+def label_first_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, line``: valid lines with the label moved first.
 
     Fields keep their text (only trimmed and unquoted), so no number is
     reformatted.
     """
-    raw = _raw_fields(F.col(line))
-    fields = [_field(raw, i) for i in range(N_FIELDS)]
-    return F.concat_ws(",", fields[30], *fields[:30])
-
-
-def label_first_lines(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` with the label moved to the front."""
+    fields = F.col("_fields")
+    text = F.concat_ws(
+        ",", F.try_element_at(fields, F.lit(N_FIELDS)), F.slice(fields, 1, N_FIELDS - 1)
+    )
     return (
         classify_lines(lines)
         .where(F.col("status") == "ok")
-        .select("file_name", "line_no", label_first_text().alias("line"))
+        .select("file_name", "line_no", text.alias("line"))
     )

@@ -10,12 +10,10 @@ line cut off; such lines fail the check and are reported per file.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardknn.functions.numbers import is_decimal_number, is_whole
+from cardknn.functions.numbers import DECIMAL_NUMBER, is_finite, is_whole
 
 N_FIELDS = 30
 WIDTH = 29
@@ -23,16 +21,20 @@ TRAIN_FOLDER = "stratified_train"
 TEST_FOLDER = "stratified_test"
 
 
-def _fields(line: str) -> list[Column]:
-    raw = F.split(F.col(line), ",", -1)
-    return [F.try_element_at(raw, F.lit(i + 1)) for i in range(N_FIELDS)], raw
+def _number_ok(x: Column) -> Column:
+    return x.rlike(DECIMAL_NUMBER) & is_finite(x.try_cast("double"))
 
 
-def usable(line: str = "line") -> Column:
-    """True for a complete, well-formed label-first line."""
-    fields, raw = _fields(line)
-    numbers_ok = reduce(lambda a, b: a & b, [is_decimal_number(f) for f in fields])
-    return (F.size(raw) == F.lit(N_FIELDS)) & numbers_ok & is_whole(fields[0].try_cast("double"))
+def with_usable(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``_fields`` (the split line) and ``usable``."""
+    split = lines.withColumn("_fields", F.split(F.col(line), ",", -1))
+    fields = F.col("_fields")
+    ok = (
+        (F.size(fields) == F.lit(N_FIELDS))
+        & F.forall(fields, _number_ok)
+        & is_whole(F.try_element_at(fields, F.lit(1)).try_cast("double"))
+    )
+    return split.withColumn("usable", F.coalesce(ok, F.lit(False)))
 
 
 def folder(file_name: str = "file_name") -> Column:
@@ -42,20 +44,21 @@ def folder(file_name: str = "file_name") -> Column:
 
 def parse_stage_lines(lines: DataFrame) -> DataFrame:
     """Usable lines as ``line_id, folder, label, features``."""
-    fields, _ = _fields("line")
-    return lines.where(usable("line")).select(
+    fields = F.col("_fields")
+    return with_usable(lines).where(F.col("usable")).select(
         "line_id",
         folder().alias("folder"),
-        fields[0].try_cast("double").cast("int").alias("label"),
-        F.array(*[f.try_cast("double") for f in fields[1:]]).alias("features"),
+        F.try_element_at(fields, F.lit(1)).try_cast("double").cast("int").alias("label"),
+        F.transform(F.slice(fields, 2, WIDTH), lambda x: x.try_cast("double")).alias("features"),
     )
 
 
 def incomplete_files(lines: DataFrame) -> DataFrame:
     """Files with at least one unusable line, and where the first one is."""
-    bad = ~usable("line")
+    bad = ~F.col("usable")
     return (
-        lines.groupBy("file_name")
+        with_usable(lines)
+        .groupBy("file_name")
         .agg(
             F.count(F.lit(1)).alias("total_lines"),
             F.count_if(bad).cast("bigint").alias("bad_lines"),
