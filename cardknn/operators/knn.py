@@ -366,3 +366,14 @@ def predict_for_each_k(neighbors: DataFrame, keys: Sequence[str], ks: Sequence[i
         F.explode(F.filter(ks_arr, lambda x: x >= F.col("rank"))).alias("k"),
     )
     return predict(exploded, [*keys, "k"])
+
+
+def vote_summary(neighbors: DataFrame, id_col: str, positive: int = 1) -> DataFrame:
+    """Per query row: ``fraud_votes`` (neighbours of the positive class) and
+    ``prediction`` (the majority label, ties to the lowest)."""
+    votes = neighbor_votes(neighbors, [id_col])
+    best = F.max(F.struct(F.col("votes"), (-F.col("neighbor_label")).alias("neg")))
+    return votes.groupBy(id_col).agg(
+        F.sum(F.when(F.col("neighbor_label") == positive, F.col("votes")).otherwise(0)).cast("int").alias("fraud_votes"),
+        (-best.getField("neg")).cast("int").alias("prediction"),
+    )

@@ -115,3 +115,8 @@ def split_class_counts(split: DataFrame, label_col: str = "label") -> DataFrame:
     return counts.select(
         "split", label_col, "rows", (F.col("rows") / class_total).alias("class_share")
     )
+
+
+def split_counts(split: DataFrame, label_col: str = "label") -> DataFrame:
+    """Rows per (split, label)."""
+    return split.groupBy("split", label_col).agg(F.count(F.lit(1)).alias("rows"))

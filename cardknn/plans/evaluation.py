@@ -175,17 +175,7 @@ def score_unlabelled_transactions(spark: SparkSession, data_dir: str) -> DataFra
     """3-NN fraud votes and prediction for every unreviewed transaction."""
     train, todo = _reviewed_and_unreviewed(spark, data_dir)
     neighbors = knn.knn_join(todo, train, K, WIDTH, id_col="txn_id")
-    return fraud_votes(neighbors)
-
-
-def fraud_votes(neighbors: DataFrame, id_col: str = "txn_id", positive: int = 1) -> DataFrame:
-    """Per query row: neighbours with the positive label, and the majority label."""
-    votes = knn.neighbor_votes(neighbors, [id_col])
-    best = F.max(F.struct(F.col("votes"), (-F.col("neighbor_label")).alias("neg")))
-    return votes.groupBy(id_col).agg(
-        F.sum(F.when(F.col("neighbor_label") == positive, F.col("votes")).otherwise(0)).cast("int").alias("fraud_votes"),
-        (-best.getField("neg")).cast("int").alias("prediction"),
-    )
+    return knn.vote_summary(neighbors, "txn_id")
 
 
 def nearest_fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,5 +201,4 @@ __all__ = [
     "tuned_knn_evaluation",
     "score_unlabelled_transactions",
     "nearest_fraud_distance",
-    "fraud_votes",
 ]

@@ -130,3 +130,26 @@ def knn_command(
 def stored_predictions(spark, out_dir: str) -> DataFrame:
     """Predictions stored by ``knn_command``."""
     return read_published(spark, f"{out_dir}/predictions")
+
+
+def evaluate_points(
+    points: DataFrame,
+    out_dir: str,
+    width: int,
+    k: int = 3,
+    p: float = 0.7,
+    seed: int = 42,
+    positive: int = 1,
+    id_col: str = "id",
+    classes: Sequence[int] = (0, 1),
+) -> DataFrame:
+    """scale, sample and knn over any labelled points (``id, label, features``).
+
+    Standardizes over all points, splits each class at p by ``u(seed, id)``,
+    classifies the test points by kNN and returns the one-row metrics. The
+    scaled points, the split and the metrics are stored under ``out_dir``.
+    """
+    points = points.select(F.col(id_col).alias("txn_id"), "label", "features")
+    scaled = scale_points(points, out_dir, [f"f{i + 1}" for i in range(width)], ["txn_id", "label"]).scaled
+    split = sample_command(scaled, out_dir, p=p, seed=seed, classes=classes)
+    return knn_command(split, out_dir, k=k, positive=positive, width=width)
