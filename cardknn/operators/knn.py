@@ -10,10 +10,11 @@ a task:
    rows, and there are enough groups to keep every core busy. Each query row
    is copied once per block and each reference row once per tile, which
    ships ``m*B + n*T`` rows; T/B follows m/n to keep that small.
-2. The kernel. One ``groupBy(group).applyInPandas`` call per group computes
-   the distances with NumPy in bounded chunks (sum of squared differences,
-   added position by position) and emits only the k best reference rows
-   per query row, ordered by (distance, reference id).
+2. The kernel. One ``groupBy(group).applyInPandas`` call per group screens
+   candidates with one BLAS matrix product per bounded chunk, ranks them by
+   the exact distance (sum of squared differences, added position by
+   position) and emits only the k best reference rows per query row,
+   ordered by (distance, reference id).
 3. The merge. When B > 1, a window over each query row's B*k candidates
    keeps the overall k best (Spark trims it with a group limit before the
    shuffle).
@@ -54,7 +55,12 @@ from cardknn.session import parallelism
 QUERY_TILE_ROWS = 20_000
 REF_BLOCK_ROWS = 50_000
 # Distance-matrix cells computed at once inside the kernel (8 bytes each).
-CHUNK_CELLS = 1 << 20
+CHUNK_CELLS = 1 << 21
+# Fewest query x reference pairs worth a group of their own.
+MIN_GROUP_CELLS = 4_000_000
+# Relative margin of the screening step; the rounding error of the
+# dot-product form is below about 1e-14 of |q|^2 + |r|^2 for these widths.
+SCREEN_TOLERANCE = 1e-9
 # Most partition keys whose grid sizes are broadcast to the join.
 MAX_PARTITION_KEYS = 100_000
 
@@ -62,12 +68,18 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def _grid(m: int, n: int, target_groups: int, q_rows: int, r_rows: int) -> tuple[int, int]:
-    """Tiles T and blocks B for m query and n reference rows."""
+    """Tiles T and blocks B for m query and n reference rows.
+
+    At least enough groups to respect the per-group row limits; beyond that
+    up to ``target_groups``, but only as many as the distance work warrants
+    (``MIN_GROUP_CELLS`` pairs per group), so tiny searches stay in one task.
+    """
     if m == 0 or n == 0:
         return 1, 1
     t_min = math.ceil(m / q_rows)
     b_min = math.ceil(n / r_rows)
-    groups = max(target_groups, t_min * b_min)
+    by_work = max(1, math.ceil(m * n / MIN_GROUP_CELLS))
+    groups = max(min(target_groups, by_work), t_min * b_min)
     t = max(t_min, round(math.sqrt(groups * m / n)))
     t = min(t, m)
     b = max(b_min, math.ceil(groups / t))
@@ -76,7 +88,29 @@ def _grid(m: int, n: int, target_groups: int, q_rows: int, r_rows: int) -> tuple
 
 
 def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude: bool, out_names):
+    """The per-group search: screen with BLAS, then rank exact distances.
+
+    Screening uses |q|^2 + |r|^2 - 2 q.r from one matrix product per chunk.
+    Its rounding error is below ``SCREEN_TOLERANCE * (|q|^2 + max |r|^2)``
+    by a wide margin, so every reference row that can be among the k nearest
+    by exact distance stays a candidate; candidates are then ranked by the
+    exact sum of squared differences (added position by position), ties to
+    the lower reference id. The answer is the one a full exact search gives.
+
+    The returned function refers only to NumPy, pandas and values captured
+    here, so executors need nothing but those to run it.
+    """
     fcols = [f"_f{i}" for i in range(width)]
+    integral = [(name, isinstance(dtype, _INTEGRAL)) for name, dtype in carry]
+    chunk_cells = CHUNK_CELLS
+    screen_tol = SCREEN_TOLERANCE
+
+    def exact_sq(qf, rf, rows, cols):
+        total = np.zeros(len(rows))
+        for j in range(qf.shape[1]):
+            diff = qf[rows, j] - rf[cols, j]
+            total += diff * diff
+        return total
 
     def empty() -> pd.DataFrame:
         return pd.DataFrame({c: pd.Series([], dtype="object") for c in out_names})
@@ -91,39 +125,38 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
         # column index is then the lower id.
         r = r.sort_values("_id", kind="stable")
         n = len(r)
-        ref_t = np.ascontiguousarray(r[fcols].to_numpy(dtype=np.float64).T)
+        rf = np.ascontiguousarray(r[fcols].to_numpy(dtype=np.float64))
         rid = r["_id"].to_numpy(dtype=np.int64)
         rlab = r["_label"].to_numpy()
-        qf = q[fcols].to_numpy(dtype=np.float64)
+        qf = np.ascontiguousarray(q[fcols].to_numpy(dtype=np.float64))
         qid = q["_id"].to_numpy(dtype=np.int64)
         qx = q["_x"].to_numpy() if has_exclude else None
         rx = r["_x"].to_numpy() if has_exclude else None
+        rn = np.einsum("ij,ij->i", rf, rf)
+        qn = np.einsum("ij,ij->i", qf, qf)
+        rn_max = float(rn.max()) if n else 0.0
         kk = min(k, n)
-        chunk = max(1, CHUNK_CELLS // n)
-        tmp = np.empty((min(chunk, len(q)), n))
+        chunk = max(1, chunk_cells // n)
         out_q, out_c, out_d, out_rank = [], [], [], []
         for s in range(0, len(q), chunk):
             e = min(s + chunk, len(q))
-            rows_n = e - s
-            dist = np.zeros((rows_n, n))
-            t = tmp[:rows_n]
-            for j in range(width):
-                np.subtract(qf[s:e, j, None], ref_t[j][None, :], out=t)
-                np.multiply(t, t, out=t)
-                dist += t
-            np.sqrt(dist, out=dist)
+            approx = qf[s:e] @ rf.T
+            approx *= -2.0
+            approx += qn[s:e, None]
+            approx += rn[None, :]
             if has_exclude:
-                dist[qx[s:e, None] == rx[None, :]] = np.inf
+                approx[qx[s:e, None] == rx[None, :]] = np.inf
+            tol = screen_tol * (qn[s:e] + rn_max) + np.finfo(np.float64).tiny
             if kk < n:
-                kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-                rows, cols = np.nonzero(dist <= kth[:, None])
+                kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+                rows, cols = np.nonzero(approx <= (kth + tol)[:, None])
             else:
-                rows, cols = np.nonzero(np.ones(dist.shape, dtype=bool))
-            d = dist[rows, cols]
-            fin = np.isfinite(d)
-            rows, cols, d = rows[fin], cols[fin], d[fin]
+                rows, cols = np.nonzero(np.isfinite(approx))
+            keep_fin = np.isfinite(approx[rows, cols])
+            rows, cols = rows[keep_fin], cols[keep_fin]
             if len(rows) == 0:
                 continue
+            d = np.sqrt(exact_sq(qf, rf, rows + s, cols))
             order = np.lexsort((cols, d, rows))
             rows, cols, d = rows[order], cols[order], d[order]
             first = np.empty(len(rows), dtype=bool)
@@ -142,9 +175,9 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
         qpos = np.concatenate(out_q)
         cpos = np.concatenate(out_c)
         data = {}
-        for name, dtype in carry:
+        for name, is_int in integral:
             values = q[name].iloc[qpos].reset_index(drop=True)
-            if isinstance(dtype, _INTEGRAL):
+            if is_int:
                 values = values.astype("Int64")
             data[name] = values
         data["_qid"] = qid[qpos]
@@ -209,7 +242,7 @@ def knn_join(
     )
 
     if not part:
-        m, n = q.count(), r.count()
+        m, n = _counts(q, r)
         t, b = _grid(m, n, target_groups, query_tile_rows, ref_block_rows)
         q = q.withColumn("_t", F.lit(t)).withColumn("_b", F.lit(b)).withColumn("_o", F.lit(0))
         r = r.withColumn("_t", F.lit(t)).withColumn("_b", F.lit(b)).withColumn("_o", F.lit(0))
@@ -273,6 +306,13 @@ def knn_join(
     )
 
 
+def _counts(q: DataFrame, r: DataFrame) -> tuple[int, int]:
+    """Row counts of both sides in one job."""
+    sides = q.select(F.lit(0).alias("_s")).unionByName(r.select(F.lit(1).alias("_s")))
+    got = {row["_s"]: row["c"] for row in sides.groupBy("_s").agg(F.count(F.lit(1)).alias("c")).collect()}
+    return int(got.get(0, 0)), int(got.get(1, 0))
+
+
 def _partition_grid(q, r, part, target_groups, q_rows, r_rows):
     """Per-key grid sizes and group offsets, as a small broadcastable table."""
     spark = q.sparkSession

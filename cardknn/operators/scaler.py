@@ -1,9 +1,9 @@
 """Z-score scaling: fit per-position mean and sample standard deviation, apply.
 
-Fitting is one global aggregate with a partial step on every task, so only
-one small row per task crosses the shuffle. The fitted scaler is a table of
-one row per position (``pos, feature, n, mean, std``), bounded by the feature
-count. Applying it reads those few numbers once and writes them into the
+Fitting is one aggregate by feature position with a partial step on every
+task, so only one small row per position and task crosses the shuffle. The
+fitted scaler is a table of one row per position (``pos, feature, n, mean,
+std``), bounded by the feature count. Applying it reads those few numbers once and writes them into the
 projection as literals: the transform then is a narrow, code-generated map
 with no join and no shuffle, like applying any fitted model.
 """
@@ -46,31 +46,30 @@ def fit_scaler(
     """Per-position ``n``, ``mean`` and sample ``std`` (NULL for one row).
 
     Returns one row per position: ``pos`` (1-based), ``feature`` (its name),
-    ``n``, ``mean``, ``std``.
+    ``n``, ``mean``, ``std``. The features are exploded to (pos, value) and
+    aggregated by position: each task pre-aggregates to one row per
+    position, so the shuffle carries ``width`` rows per task whatever the
+    data size, and the generated code stays small for wide vectors.
     """
     exprs, default_names = _position_exprs(features, width)
     labels = list(names) if names is not None else default_names
-    aggs = []
-    for i, x in enumerate(exprs):
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).cast("int").alias("pos"),
-                F.lit(labels[i]).alias("feature"),
-                F.col(f"n{i}").cast("bigint").alias("n"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("std"),
-            )
-            for i in range(len(exprs))
-        ]
+    cells = df.select(F.posexplode(F.array(*exprs)).alias("_i", "_x"))
+    stats = cells.groupBy("_i").agg(
+        F.count("_x").alias("n"),
+        F.avg("_x").alias("mean"),
+        F.stddev_samp("_x").alias("std"),
+    )
+    # Every position gets a row, also when there is no data at all.
+    positions = df.sparkSession.range(len(exprs)).select(F.col("id").cast("int").alias("_i"))
+    stats = positions.join(F.broadcast(stats), "_i", "left").fillna(0, subset=["n"])
+    name_of = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("_i") + 1)
+    return stats.select(
+        (F.col("_i") + 1).cast("int").alias("pos"),
+        name_of.alias("feature"),
+        F.col("n").cast("bigint").alias("n"),
+        "mean",
+        "std",
     )
-    return wide.select(F.inline(rows))
 
 
 def scaler_params(stats: DataFrame) -> list[tuple[float | None, float | None]]:
