@@ -45,7 +45,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -378,11 +378,27 @@ def neighbor_votes(neighbors: DataFrame, keys: Sequence[str]) -> DataFrame:
     return neighbors.groupBy(*keys, "neighbor_label").agg(F.count(F.lit(1)).alias("votes"))
 
 
+# A vote packed into one BIGINT: votes in the high 32 bits, and the label
+# mirrored into the low 32 bits (INT_MAX - label, in 0 .. 2^32 - 1), so the
+# largest packed value has the most votes and, among those, the lowest label.
+# A plain max over longs keeps the vote a hash aggregate.
+_LOW32 = (1 << 32) - 1
+_INT_MAX = (1 << 31) - 1
+
+
+def _packed_vote(votes: Column, label: Column) -> Column:
+    return F.shiftleft(votes.cast("long"), 32) + (F.lit(_INT_MAX) - label.cast("long"))
+
+
+def _unpacked_label(packed: str) -> Column:
+    return (F.lit(_INT_MAX) - F.col(packed).bitwiseAND(F.lit(_LOW32))).cast("int")
+
+
 def majority_vote(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The label with the most votes per key; the lowest label wins a tie."""
-    best = F.max(F.struct(F.col("votes"), (-F.col("neighbor_label")).alias("neg")))
+    best = F.max(_packed_vote(F.col("votes"), F.col("neighbor_label")))
     return votes.groupBy(*keys).agg(best.alias("_best")).select(
-        *keys, (-F.col("_best.neg")).cast("int").alias("prediction")
+        *keys, _unpacked_label("_best").alias("prediction")
     )
 
 
@@ -412,8 +428,8 @@ def vote_summary(neighbors: DataFrame, id_col: str, positive: int = 1) -> DataFr
     """Per query row: ``fraud_votes`` (neighbours of the positive class) and
     ``prediction`` (the majority label, ties to the lowest)."""
     votes = neighbor_votes(neighbors, [id_col])
-    best = F.max(F.struct(F.col("votes"), (-F.col("neighbor_label")).alias("neg")))
-    return votes.groupBy(id_col).agg(
+    summary = votes.groupBy(id_col).agg(
         F.sum(F.when(F.col("neighbor_label") == positive, F.col("votes")).otherwise(0)).cast("int").alias("fraud_votes"),
-        (-best.getField("neg")).cast("int").alias("prediction"),
+        F.max(_packed_vote(F.col("votes"), F.col("neighbor_label"))).alias("_best"),
     )
+    return summary.select(id_col, "fraud_votes", _unpacked_label("_best").alias("prediction"))
