@@ -38,11 +38,12 @@ def valid_vectors(vectors: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def vector_split(spark: SparkSession, data_dir: str, job: str, p: float = 0.7, seed: int = 42) -> DataFrame:
     """Valid vectors standardized over all of them, split at p, stored."""
-    points = valid_vectors(read_table(spark, data_dir, "embeddings")).checkpoint()
+    out = job_dir(spark, job)
+    points = store(valid_vectors(read_table(spark, data_dir, "embeddings")), f"{out}/points")
     params = scaler_params(fit_scaler(points, "features", WIDTH))
     scaled = standardize(points, "features", params, keep=["vec_id", "label"])
     split = random_split(scaled, p=p, seed=seed, id_col="vec_id")
-    return store(split, f"{job_dir(spark, job)}/split", partition_by=["split"])
+    return store(split, f"{out}/split", partition_by=["split"])
 
 
 def vector_predictions(split: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from cardknn.plans.splitting import scale_and_sample, store_split, train_fitted_
 from cardknn.schemas import FEATURES_29
 from cardknn.session import job_dir
 from cardknn.sources.reports import read_report
+from cardknn.sources.storage import store
 from cardknn.sources.tables import read_card_txns
 
 WIDTH = len(FEATURES_29)
@@ -103,7 +104,7 @@ def knn_metrics_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_knn_evaluation_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship with the scaler fitted on the training rows only."""
     out = job_dir(spark, "fraud_knn_evaluation_train_fit")
-    split = store_split(train_fitted_split(spark, data_dir), out)
+    split = store_split(train_fitted_split(spark, data_dir, out), out)
     return knn_command(split, out, k=K)
 
 
@@ -158,10 +159,10 @@ def tuned_knn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.col("k").cast("int").alias("k"), "cv_f_measure", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f_measure")
 
 
-def _reviewed_and_unreviewed(spark: SparkSession, data_dir: str):
+def _reviewed_and_unreviewed(spark: SparkSession, data_dir: str, job: str):
     """Reviewed rows (labels 0, 1) and unreviewed rows, both scaled by the former."""
     feed = read_card_txns(spark, data_dir)
-    train = valid_points(feed, labels=[0, 1]).checkpoint()
+    train = store(valid_points(feed, labels=[0, 1]), f"{job_dir(spark, job)}/reviewed")
     params = scaler_params(fit_scaler(train, "features", WIDTH, names=FEATURES_29))
     todo = assemble(scorable_transactions(feed).where(F.col("label").isNull()), FEATURES_29)
     keep = ["txn_id", "label"]
@@ -173,14 +174,14 @@ def _reviewed_and_unreviewed(spark: SparkSession, data_dir: str):
 
 def score_unlabelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-NN fraud votes and prediction for every unreviewed transaction."""
-    train, todo = _reviewed_and_unreviewed(spark, data_dir)
+    train, todo = _reviewed_and_unreviewed(spark, data_dir, "score_unlabelled_transactions")
     neighbors = knn.knn_join(todo, train, K, WIDTH, id_col="txn_id")
     return knn.vote_summary(neighbors, "txn_id")
 
 
 def nearest_fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest known fraud of every unreviewed transaction."""
-    train, todo = _reviewed_and_unreviewed(spark, data_dir)
+    train, todo = _reviewed_and_unreviewed(spark, data_dir, "nearest_fraud_distance")
     frauds = train.where(F.col("label") == 1)
     nearest = knn.knn_join(todo, frauds, 1, WIDTH, id_col="txn_id")
     return nearest.select("txn_id", F.col("neighbor_id").alias("fraud_txn_id"), "distance")

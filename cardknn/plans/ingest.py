@@ -8,6 +8,7 @@ alone, so new files append and re-deliveries never duplicate rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
 from cardknn.schemas import FEATURES_29
 from cardknn.session import job_dir
 from cardknn.sources import csv_lines
-from cardknn.sources.storage import read_published
+from cardknn.sources.storage import read_published, store
 from cardknn.sources.tables import read_table
 
 WIDTH = len(FEATURES_29)
@@ -43,14 +44,17 @@ def append_by_file(df: DataFrame, path: str) -> None:
 def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store accepted rows and rejected lines; return both stored tables.
 
-    The lines are classified once (checkpointed), then written to
+    The lines are classified once (kept while both are written), then written to
     ``<out_dir>/transactions`` and ``<out_dir>/quarantine``, each
     partitioned by landed file.
     """
     spark = lines.sparkSession
-    classified = csv_lines.classify_lines(lines).checkpoint()
-    append_by_file(csv_lines.accepted_from(classified), f"{out_dir}/transactions")
-    append_by_file(csv_lines.rejected_from(classified), f"{out_dir}/quarantine")
+    classified = csv_lines.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_by_file(csv_lines.accepted_from(classified), f"{out_dir}/transactions")
+        append_by_file(csv_lines.rejected_from(classified), f"{out_dir}/quarantine")
+    finally:
+        classified.unpersist()
     return (
         read_by_file(spark, f"{out_dir}/transactions").select("file_name", "line_no", "features", "label"),
         read_by_file(spark, f"{out_dir}/quarantine").select("file_name", "line_no", "line", "reason"),
@@ -88,7 +92,8 @@ def scale_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "scale_csv_files")
     accepted = csv_lines.accepted_lines(_lines(spark, data_dir)).select(
         "file_name", "line_no", "label", F.slice("features", 1, WIDTH).alias("features")
-    ).checkpoint()
+    )
+    accepted = store(accepted, f"{out}/accepted")
     params = scaler_params(fit_scaler(accepted, "features", WIDTH, names=FEATURES_29))
     scaled = standardize(accepted, "features", params, keep=["file_name", "line_no", "label"])
     scaled.write.mode("overwrite").parquet(f"{out}/scaled")

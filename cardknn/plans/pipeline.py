@@ -49,8 +49,13 @@ def valid_points(
 
 
 def scale_points(points: DataFrame, out_dir: str, names: Sequence[str], keep: Sequence[str]) -> Scaled:
-    """Fit the scaler on ``points``, store it, apply it and store the result."""
-    points = points.checkpoint()
+    """Fit the scaler on ``points``, store it, apply it and store the result.
+
+    The valid points are stored first (``<out_dir>/points``): fitting and
+    applying then both read that table instead of repeating the read and the
+    de-duplication of the feed.
+    """
+    points = store(points, f"{out_dir}/points")
     scaler = store(fit_scaler(points, "features", len(names), names=list(names)), f"{out_dir}/scaler")
     params = scaler_params(scaler)
     scaled = store(standardize(points, "features", params, keep=list(keep)), f"{out_dir}/scaled")

@@ -48,10 +48,10 @@ def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.split_class_counts(split)
 
 
-def train_fitted_split(spark: SparkSession, data_dir: str, p: float = 0.7, seed: int = 42) -> DataFrame:
+def train_fitted_split(spark: SparkSession, data_dir: str, out_dir: str, p: float = 0.7, seed: int = 42) -> DataFrame:
     """Labels 0 and 1 split at p, scaled with training-row statistics only."""
     points = valid_points(read_card_txns(spark, data_dir), labels=[0, 1])
-    sided = sp.random_split(points, p=p, seed=seed).checkpoint()
+    sided = store(sp.random_split(points, p=p, seed=seed), f"{out_dir}/sided")
     train = sided.where(F.col("split") == sp.TRAIN)
     params = scaler_params(fit_scaler(train, "features", WIDTH, names=FEATURES_29))
     return standardize(sided, "features", params, keep=["txn_id", "label", "split"])
@@ -59,7 +59,8 @@ def train_fitted_split(spark: SparkSession, data_dir: str, p: float = 0.7, seed:
 
 def standardize_with_train_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept row scaled by statistics of the training rows only."""
-    return train_fitted_split(spark, data_dir).select("txn_id", "label", "split", "features")
+    out = job_dir(spark, "standardize_with_train_stats")
+    return train_fitted_split(spark, data_dir, out).select("txn_id", "label", "split", "features")
 
 
 def export_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
