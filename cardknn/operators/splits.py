@@ -47,7 +47,7 @@ def stratified_split(
     Each class is split independently at the same p, so class shares hold on
     average; rows of other classes go to neither side.
     """
-    kept = df.where(F.col(label_col).isin(list(classes)))
+    kept = class_filter(df, classes, label_col)
     return random_split(kept, p=p, seed=seed, id_col=id_col)
 
 
@@ -120,3 +120,18 @@ def split_class_counts(split: DataFrame, label_col: str = "label") -> DataFrame:
 def split_counts(split: DataFrame, label_col: str = "label") -> DataFrame:
     """Rows per (split, label)."""
     return split.groupBy("split", label_col).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def class_filter(df: DataFrame, classes: Sequence[int], label_col: str = "label") -> DataFrame:
+    """Keep the rows of the given classes (a filter pushed to the scan)."""
+    return df.where(F.col(label_col).isin(list(classes)))
+
+
+def union_all(*parts: DataFrame) -> DataFrame:
+    """Concatenate parts by column name, keeping duplicates."""
+    if not parts:
+        raise ValueError("union_all needs at least one part")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

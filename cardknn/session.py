@@ -3,7 +3,7 @@
 Stored outputs (scaled datasets, splits, reports, quarantine tables, stream
 checkpoints) go under one shared folder. It is read from the session:
 
-1. ``cardknn.output.dir`` when set, else
+1. ``spark.cardknn.output.dir`` when set, else
 2. ``<spark.checkpoint.dir>/cardknn``.
 
 On a cluster ``spark.checkpoint.dir`` must name a shared file system folder
@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "cardknn.output.dir"
+OUTPUT_DIR_CONF = "spark.cardknn.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

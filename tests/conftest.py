@@ -33,7 +33,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("cardknn.output.dir", os.path.join(scratch, "outputs"))
+        .config("spark.cardknn.output.dir", os.path.join(scratch, "outputs"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
