@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardknn.functions.dates import day_utc
 from cardknn.operators import knn
 from cardknn.operators.metrics import evaluate, tag_outcomes
 from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
@@ -101,6 +102,20 @@ def knn_metrics_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def knn_evaluate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship evaluation per UTC event day of the test rows.
+
+    Shows whether detection drifts across the window. The event day rides
+    along with the test rows through the search, like the merchant.
+    """
+    out = job_dir(spark, "knn_evaluate_by_day")
+    feed = read_card_txns(spark, data_dir).withColumn("day", day_utc("ts"))
+    scaled = scale_command(feed, out, extra=["day"]).scaled
+    train, test = train_test(sample_command(scaled, out))
+    predictions = predict_test(train, test, K, WIDTH, carry=["day"])
+    return evaluate(predictions, by=["day"])
+
+
 def fraud_knn_evaluation_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship with the scaler fitted on the training rows only."""
     out = job_dir(spark, "fraud_knn_evaluation_train_fit")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+
 # How far behind the newest arrival a repeated delivery may still come and
 # be recognised. Copies of a transaction carry the same arrival time, so this
 # only has to cover how far out of arrival order files land.
@@ -51,8 +52,3 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
-
-
-def day_utc(ts: str = "ts"):
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))
