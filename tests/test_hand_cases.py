@@ -219,3 +219,20 @@ def test_metrics_cases(spark, counts, ratios):
 def test_missed_positive_is_a_false_negative(spark):
     df = spark.createDataFrame([(1, 0)], "label int, prediction int")
     assert tag_outcomes(df).collect()[0]["outcome"] == "FN"
+
+
+def test_scaler_matches_spark_ml(spark):
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    rows = [(i, 0, [float(i % 7), float(i * i % 11), 3.0, float(-i)]) for i in range(50)]
+    df = spark.createDataFrame(rows, "txn_id bigint, label int, features array<double>")
+    ours = {
+        r["txn_id"]: r["features"]
+        for r in standardize(df, "features", scaler_params(fit_scaler(df, "features", 4)), keep=["txn_id"]).collect()
+    }
+    vec = df.select("txn_id", array_to_vector("features").alias("v"))
+    model = StandardScaler(inputCol="v", outputCol="s", withMean=True, withStd=True).fit(vec)
+    theirs = {r["txn_id"]: r["s"] for r in model.transform(vec).select("txn_id", vector_to_array("s").alias("s")).collect()}
+    for k, v in ours.items():
+        assert v == pytest.approx(theirs[k], abs=1e-12)

@@ -53,3 +53,11 @@ def test_vote_is_a_hash_aggregate(spark):
     plan = _plan(knn.predict(nb, ["id"]))
     assert "SortAggregate" not in plan
     assert knn.predict(nb, ["id"]).collect()[0]["prediction"] == 1
+
+
+def test_multi_block_merge_uses_a_group_limit(spark):
+    q = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(40)], "id bigint, features array<double>")
+    r = spark.createDataFrame([(i, i % 2, [0.0, float(i)]) for i in range(60)], "id bigint, label int, features array<double>")
+    found = knn.knn_join(q, r, 3, 2, query_tile_rows=10, ref_block_rows=15)
+    found.collect()
+    assert "WindowGroupLimit" in _plan(found)
