@@ -10,7 +10,7 @@ millions of times collapses before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardknn.functions.numbers import all_finite, any_null
@@ -33,7 +33,7 @@ def valid_transactions(
     feed: DataFrame,
     feature_cols: list[str] = FEATURES_29,
     labels: list[int] | None = None,
-    extra_cols: list[str] = (),
+    extra_cols: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Distinct transactions that a scale job can use.
 
@@ -44,17 +44,17 @@ def valid_transactions(
     cond = F.col("label").isNotNull() & valid_features(feature_cols)
     if labels is not None:
         cond = cond & F.col("label").isin(list(labels))
-    cols = ["txn_id", "label", *feature_cols, *[c for c in extra_cols]]
+    cols = ["txn_id", "label", *feature_cols, *extra_cols]
     return distinct_transactions(feed.select(*cols).where(cond))
 
 
 def scorable_transactions(
     feed: DataFrame,
     feature_cols: list[str] = FEATURES_29,
-    extra_cols: list[str] = (),
+    extra_cols: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Distinct transactions with usable features, whatever their label."""
-    cols = ["txn_id", "label", *feature_cols, *[c for c in extra_cols]]
+    cols = ["txn_id", "label", *feature_cols, *extra_cols]
     return distinct_transactions(feed.select(*cols).where(valid_features(feature_cols)))
 
 
@@ -84,7 +84,7 @@ def assemble(
     id_col: str = "txn_id",
     label_col: str = "label",
     out_col: str = "features",
-    keep: list[str] = (),
+    keep: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Pack the feature columns, in order, into one ``ARRAY<DOUBLE>`` column."""
     arr = F.array(*[F.col(c).cast("double") for c in feature_cols])
@@ -99,8 +99,9 @@ def assemble(
 def label_distribution(feed: DataFrame) -> DataFrame:
     """Distinct transactions per label (NULL included) and their share.
 
-    Two small aggregates: per-label counts after de-duplication, and the
-    total as a window over the handful of label rows.
+    Per-label counts after de-duplication (the de-duplication and the count
+    both aggregate map-side first), and the total as a window over the
+    handful of label rows.
     """
     per_label = (
         feed.select("txn_id", "label")
@@ -108,15 +109,10 @@ def label_distribution(feed: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("transactions"))
     )
-    total = F.sum("transactions").over(_whole())
+    # A window over all rows is fine here: there is one row per label.
+    total = F.sum("transactions").over(Window.partitionBy())
     return per_label.select(
         "label",
         "transactions",
         (F.col("transactions") / total).alias("share"),
     )
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
