@@ -4,40 +4,63 @@ Two readers:
 
 * ``read_landed_lines`` - every line of every file as
   ``line_id, file_name, line_no, line``, the layout the line rules of
-  ``cardknn.sources.csv_lines`` classify. Line numbers need each file as a
-  whole, so a file is read by one task (as Spark reads any unsplittable
-  file); many files spread over many tasks.
+  ``cardknn.sources.csv_lines`` classify. Files are read in splits like
+  any text file, so one huge file spreads over many tasks; line numbers
+  come from per-split line counts (see the function).
 * ``read_transactions_csv`` - clean files straight into typed columns with
   the declared 31-field schema and FAILFAST, for feeds known to be clean.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardknn.schemas import CSV_FIELDS
 
+# Most file splits whose line counts are broadcast to number the lines.
+MAX_BROADCAST_SPLITS = 2_000_000
+
 
 def read_landed_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """All lines of the files under ``folder`` (at any depth) matching ``pattern``.
 
-    ``file_name`` is the path of the file relative to ``folder``; a final
-    newline does not make an extra empty line.
+    ``file_name`` is the path of the file relative to ``folder``. Lines end
+    at ``\\n`` only, so a stray carriage return stays inside its line.
+
+    Numbering without reading a file in one task: a split's lines reach
+    their task in file order with consecutive ``monotonically_increasing_id``
+    values, so a line's number is the count of lines in earlier splits of
+    its file plus its offset from the first id of its split. The per-split
+    counts are one small aggregate (one row per split), and a running sum
+    over the splits of each file gives the offsets; the lines themselves are
+    never shuffled.
     """
-    files = (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+    splits = rows.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    numbered = rows.join(splits, ["_path", "_block"])
     root = folder.rstrip("/")
-    name = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select(
-        F.xxhash64("file_name", "pos").alias("line_id"),
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+    name = F.regexp_replace(F.col("_path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
+    line_no = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    return numbered.select(
+        F.xxhash64(name, line_no).alias("line_id"),
+        name.alias("file_name"),
+        line_no.alias("line_no"),
         "line",
     )
 

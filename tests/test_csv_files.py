@@ -11,7 +11,20 @@ from cardknn.sources.tables import read_table
 from tests.conftest import data_dir
 
 
-def test_landed_files_give_the_same_lines(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [None, 4096])
+def test_landed_files_give_the_same_lines(spark, tmp_path, split_bytes):
+    """Whole files, and files cut into many small splits, number lines alike."""
+    conf = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(conf)
+    if split_bytes:
+        spark.conf.set(conf, str(split_bytes))
+    try:
+        _check_landed_lines(spark, tmp_path)
+    finally:
+        spark.conf.set(conf, before)
+
+
+def _check_landed_lines(spark, tmp_path):
     table = read_table(spark, data_dir("sf0.01"), "txn_csv_lines").collect()
     files = {}
     for r in table:
