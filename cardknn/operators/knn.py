@@ -1,23 +1,26 @@
 """Exact k-nearest-neighbour search as a tiled, shuffle-based Spark join.
 
 Spark has no kNN join, and the obvious plan - pair every query row with every
-reference row, then rank - materialises m x n rows. Here no pair ever leaves
+base row, then rank - materialises m x n rows. Here no pair ever leaves
 a task:
 
-1. The grid. Query rows are hashed into T tiles and reference rows into B
+1. The grid. Query rows are hashed into T tiles and base rows into B
    blocks; T and B come from the row counts so that each (tile, block) group
-   holds at most ``query_tile_rows`` query and ``ref_block_rows`` reference
+   holds at most ``query_tile_rows`` query and ``base_block_rows`` base
    rows, and there are enough groups to keep every core busy. Each query row
-   is copied once per block and each reference row once per tile, which
+   is copied once per block and each base row once per tile, which
    ships ``m*B + n*T`` rows; T/B follows m/n to keep that small.
 2. The kernel. One ``groupBy(group).applyInPandas`` call per group screens
    candidates with one BLAS matrix product per bounded chunk, ranks them by
    the exact distance (sum of squared differences, added position by
-   position) and emits only the k best reference rows per query row,
-   ordered by (distance, reference id).
+   position) and emits only the k best base rows per query row,
+   ordered by (distance, base id).
 3. The merge. When B > 1, a window over each query row's B*k candidates
-   keeps the overall k best (Spark trims it with a group limit before the
-   shuffle).
+   keeps the overall k best. Spark runs a partial group limit before the
+   merge shuffle; when there are many more tiles than tasks, the kernel
+   shuffle places all blocks of a tile in one task, so that partial limit
+   already cuts each query row to k rows and the merge moves m*k rows
+   rather than m*B*k.
 
 Groups are equal-sized by construction (ids are hashed), so a hot merchant
 or card cannot make one task huge. The shuffle uses an explicit partition
@@ -29,7 +32,7 @@ Optional features:
 * ``partition_by`` - search only within equal values of these columns (each
   key gets its own grid). The number of keys is checked before their grid
   is broadcast.
-* ``exclude_col`` - skip reference rows whose value equals the query row's
+* ``exclude_col`` - skip base rows whose value equals the query row's
   (leave-one-out on the id, cross-validation on the fold).
 * ``carry`` - query columns copied to every output row, which spares a join
   back to the query table.
@@ -51,12 +54,12 @@ from pyspark.sql import types as T
 
 from cardknn.session import parallelism
 
-# Query rows per tile and reference rows per block (memory per group).
+# Query rows per tile and base rows per block (memory per group).
 QUERY_TILE_ROWS = 20_000
-REF_BLOCK_ROWS = 50_000
+BASE_BLOCK_ROWS = 50_000
 # Distance-matrix cells computed at once inside the kernel (8 bytes each).
 CHUNK_CELLS = 1 << 21
-# Fewest query x reference pairs worth a group of their own.
+# Fewest query x base pairs worth a group of their own.
 MIN_GROUP_CELLS = 4_000_000
 # Relative margin of the screening step; the rounding error of the
 # dot-product form is below about 1e-14 of |q|^2 + |r|^2 for these widths.
@@ -68,7 +71,7 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def _grid(m: int, n: int, target_groups: int, q_rows: int, r_rows: int) -> tuple[int, int]:
-    """Tiles T and blocks B for m query and n reference rows.
+    """Tiles T and blocks B for m query and n base rows.
 
     At least enough groups to respect the per-group row limits; beyond that
     up to ``target_groups``, but only as many as the distance work warrants
@@ -92,10 +95,10 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
 
     Screening uses |q|^2 + |r|^2 - 2 q.r from one matrix product per chunk.
     Its rounding error is below ``SCREEN_TOLERANCE * (|q|^2 + max |r|^2)``
-    by a wide margin, so every reference row that can be among the k nearest
+    by a wide margin, so every base row that can be among the k nearest
     by exact distance stays a candidate; candidates are then ranked by the
     exact sum of squared differences (added position by position), ties to
-    the lower reference id. The answer is the one a full exact search gives.
+    the lower base id. The answer is the one a full exact search gives.
 
     The returned function refers only to NumPy, pandas and values captured
     here, so executors need nothing but those to run it.
@@ -121,7 +124,7 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
         r = pdf.loc[side == 1]
         if len(q) == 0 or len(r) == 0:
             return empty()
-        # Reference rows in id order: among equal distances, the lower
+        # Base rows in id order: among equal distances, the lower
         # column index is then the lower id.
         r = r.sort_values("_id", kind="stable")
         n = len(r)
@@ -192,35 +195,35 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
 
 def knn_join(
     query: DataFrame,
-    reference: DataFrame,
+    base: DataFrame,
     k: int,
     width: int,
     id_col: str = "id",
-    ref_id_col: str | None = None,
+    base_id_col: str | None = None,
     label_col: str = "label",
     features_col: str = "features",
     carry: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     exclude_col: str | None = None,
     query_tile_rows: int = QUERY_TILE_ROWS,
-    ref_block_rows: int = REF_BLOCK_ROWS,
+    base_block_rows: int = BASE_BLOCK_ROWS,
 ) -> DataFrame:
-    """The k nearest reference rows of every query row.
+    """The k nearest base rows of every query row.
 
     ``query`` has ``id_col`` and ``features_col`` (an array of ``width``
-    doubles); ``reference`` has ``ref_id_col`` (default ``id_col``),
+    doubles); ``base`` has ``base_id_col`` (default ``id_col``),
     ``label_col`` and ``features_col``. Returns one row per kept pair:
     ``partition_by``, ``id_col``, ``carry``, ``rank`` (1..k),
     ``neighbor_id``, ``neighbor_label``, ``distance``. Neighbours are ordered
-    by (Euclidean distance, reference id); a query row with fewer than k
-    eligible reference rows gets them all.
+    by (Euclidean distance, base id); a query row with fewer than k
+    eligible base rows gets them all.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     if width < 1:
         raise ValueError(f"width must be at least 1, got {width}")
     spark = query.sparkSession
-    ref_id_col = ref_id_col or id_col
+    base_id_col = base_id_col or id_col
     part = list(partition_by)
     carry_all = [c for c in [*part, *carry] if c != id_col]
     cores = parallelism(spark)
@@ -233,9 +236,9 @@ def knn_join(
         *([F.col(exclude_col).alias("_x")] if exclude_col else []),
         *fcols,
     )
-    r = reference.select(
+    r = base.select(
         *[F.col(c) for c in part],
-        F.col(ref_id_col).cast("long").alias("_id"),
+        F.col(base_id_col).cast("long").alias("_id"),
         F.col(label_col).cast("int").alias("_label"),
         *([F.col(exclude_col).alias("_x")] if exclude_col else []),
         *fcols,
@@ -243,15 +246,15 @@ def knn_join(
 
     if not part:
         m, n = _counts(q, r)
-        t, b = _grid(m, n, target_groups, query_tile_rows, ref_block_rows)
+        t, b = _grid(m, n, target_groups, query_tile_rows, base_block_rows)
         q = q.withColumn("_t", F.lit(t)).withColumn("_b", F.lit(b)).withColumn("_o", F.lit(0))
         r = r.withColumn("_t", F.lit(t)).withColumn("_b", F.lit(b)).withColumn("_o", F.lit(0))
-        groups, max_b = t * b, b
+        groups, max_b, tiles = t * b, b, t
     else:
-        grid = _partition_grid(q, r, part, target_groups, query_tile_rows, ref_block_rows)
+        grid = _partition_grid(q, r, part, target_groups, query_tile_rows, base_block_rows)
         if grid is None:
             return _empty_result(query, id_col, carry_all, part)
-        grid_df, groups, max_b = grid
+        grid_df, groups, max_b, tiles = grid
         q = q.join(F.broadcast(grid_df), part)
         r = r.join(F.broadcast(grid_df), part)
 
@@ -261,12 +264,12 @@ def knn_join(
         "*",
         F.lit(0).cast("byte").alias("_side"),
         F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_bb"),
-    ).withColumn("_g", F.col("_o") + q_tile * F.col("_b") + F.col("_bb"))
+    ).withColumn("_p", F.col("_o") + q_tile * F.col("_b")).withColumn("_g", F.col("_p") + F.col("_bb"))
     r = r.select(
         "*",
         F.lit(1).cast("byte").alias("_side"),
         F.explode(F.sequence(F.lit(0), F.col("_t") - 1)).alias("_tt"),
-    ).withColumn("_g", F.col("_o") + F.col("_tt") * F.col("_b") + r_block)
+    ).withColumn("_p", F.col("_o") + F.col("_tt") * F.col("_b")).withColumn("_g", F.col("_p") + r_block)
     q = q.drop("_t", "_b", "_o", "_bb")
     r = r.drop("_t", "_b", "_o", "_tt")
     both = q.unionByName(r, allowMissingColumns=True)
@@ -285,7 +288,12 @@ def knn_join(
         ]
     )
     kernel = _kernel(k, width, carry_types, exclude_col is not None, out_schema.fieldNames())
-    found = both.repartition(n_parts, "_g").groupBy("_g").applyInPandas(kernel, out_schema)
+    if tiles >= 2 * n_parts and max_b > 1:
+        # Tile-major: all blocks of a tile share a task, so the partial group
+        # limit of the merge cuts each query row to k rows before the shuffle.
+        found = both.repartition(n_parts, "_p").groupBy("_p", "_g").applyInPandas(kernel, out_schema)
+    else:
+        found = both.repartition(n_parts, "_g").groupBy("_g").applyInPandas(kernel, out_schema)
 
     if max_b > 1:
         w = Window.partitionBy(*part, "_qid").orderBy("_dist", "_nid")
@@ -326,12 +334,13 @@ def _partition_grid(q, r, part, target_groups, q_rows, r_rows):
     if not both:
         return None
     per_key = max(1, target_groups // len(both))
-    rows, offset, max_b = [], 0, 1
+    rows, offset, max_b, tiles = [], 0, 1, 0
     for row in both:
         t, b = _grid(row["_m"], row["_n"], per_key, q_rows, r_rows)
         rows.append((*[row[c] for c in part], t, b, offset))
         offset += t * b
         max_b = max(max_b, b)
+        tiles += t
     key_fields = [q.schema[c] for c in part]
     schema = T.StructType(
         [
@@ -341,7 +350,7 @@ def _partition_grid(q, r, part, target_groups, q_rows, r_rows):
             T.StructField("_o", T.LongType()),
         ]
     )
-    return spark.createDataFrame(rows, schema), offset, max_b
+    return spark.createDataFrame(rows, schema), offset, max_b, tiles
 
 
 def _empty_result(query, id_col, carry_all, part):

@@ -42,7 +42,7 @@ def test_knn_matches_brute_force(spark, seed, tiles, blocks):
     q = spark.createDataFrame([(i, f, x) for i, f, x in query], "id bigint, features array<double>, grp int")
     r = spark.createDataFrame(ref, "id bigint, label int, features array<double>, grp int")
     k = 5
-    got = knn.knn_join(q, r, k, 3, query_tile_rows=tiles, ref_block_rows=blocks).collect()
+    got = knn.knn_join(q, r, k, 3, query_tile_rows=tiles, base_block_rows=blocks).collect()
     want = brute_force(query, ref, k)
     by_id = {}
     for row in sorted(got, key=lambda x: (x["id"], x["rank"])):
@@ -57,15 +57,15 @@ def test_knn_matches_brute_force(spark, seed, tiles, blocks):
 def test_knn_exclusion_and_partitions(spark):
     query, ref = _data(4, 30, 30, 2)
     r = spark.createDataFrame(ref, "id bigint, label int, features array<double>, grp int")
-    # Leave-one-out over the reference rows themselves.
-    got = knn.knn_join(r, r, 3, 2, exclude_col="id", query_tile_rows=4, ref_block_rows=5).collect()
+    # Leave-one-out over the base rows themselves.
+    got = knn.knn_join(r, r, 3, 2, exclude_col="id", query_tile_rows=4, base_block_rows=5).collect()
     want = brute_force([(i, f, i) for i, _, f, _ in ref], [(i, lab, f, i) for i, lab, f, _ in ref], 3, exclude=True)
     by_id = {}
     for row in sorted(got, key=lambda x: (x["id"], x["rank"])):
         by_id.setdefault(row["id"], []).append((row["neighbor_id"], row["neighbor_label"]))
     assert by_id == want
     # Search within groups only.
-    got = knn.knn_join(r, r, 2, 2, partition_by=["grp"], query_tile_rows=3, ref_block_rows=4).collect()
+    got = knn.knn_join(r, r, 2, 2, partition_by=["grp"], query_tile_rows=3, base_block_rows=4).collect()
     for g in range(3):
         rows_g = [x for x in ref if x[3] == g]
         want = brute_force([(i, f, g) for i, _, f, _ in rows_g], rows_g, 2)
@@ -75,7 +75,7 @@ def test_knn_exclusion_and_partitions(spark):
         assert got_g == want
 
 
-def test_fewer_references_than_k(spark):
+def test_fewer_base_rows_than_k(spark):
     q = spark.createDataFrame([(1, [0.0])], "id bigint, features array<double>")
     r = spark.createDataFrame([(10, 1, [1.0]), (11, 0, [2.0])], "id bigint, label int, features array<double>")
     got = knn.knn_join(q, r, 5, 1).collect()
@@ -100,3 +100,23 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = knn.knn_join(q.repartition(1), r.repartition(1), 4, 3).orderBy("id", "rank").collect()
     b = knn.knn_join(q.repartition(7), r.repartition(5, F.col("label")), 4, 3).orderBy("id", "rank").collect()
     assert a == b
+
+
+def test_tile_major_partitioning_matches_brute_force(spark):
+    """Many tiles and several blocks: blocks of a tile share a task."""
+    import contextlib
+    import io
+
+    query, ref = _data(7, 70, 45, 3)
+    q = spark.createDataFrame([(i, f) for i, f, _ in query], "id bigint, features array<double>")
+    r = spark.createDataFrame([(i, lab, f) for i, lab, f, _ in ref], "id bigint, label int, features array<double>")
+    found = knn.knn_join(q, r, 4, 3, query_tile_rows=1, base_block_rows=10)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        found.explain()
+    assert "FlatMapGroupsInPandas [_p" in buf.getvalue()
+    want = brute_force([(i, f, 0) for i, f, _ in query], [(i, lab, f, 0) for i, lab, f, _ in ref], 4)
+    got = {}
+    for row in sorted(found.collect(), key=lambda x: (x["id"], x["rank"])):
+        got.setdefault(row["id"], []).append((row["neighbor_id"], row["neighbor_label"]))
+    assert got == want

@@ -41,7 +41,7 @@ def test_split_is_a_narrow_projection(spark):
 def test_knn_plan_has_no_pairing_of_all_rows(spark):
     q = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(50)], "id bigint, features array<double>")
     r = spark.createDataFrame([(i, i % 2, [0.0, float(i)]) for i in range(80)], "id bigint, label int, features array<double>")
-    plan = _plan(knn.knn_join(q, r, 3, 2, query_tile_rows=10, ref_block_rows=20))
+    plan = _plan(knn.knn_join(q, r, 3, 2, query_tile_rows=10, base_block_rows=20))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "FlatMapGroupsInPandas" in plan
@@ -58,6 +58,6 @@ def test_vote_is_a_hash_aggregate(spark):
 def test_multi_block_merge_uses_a_group_limit(spark):
     q = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(40)], "id bigint, features array<double>")
     r = spark.createDataFrame([(i, i % 2, [0.0, float(i)]) for i in range(60)], "id bigint, label int, features array<double>")
-    found = knn.knn_join(q, r, 3, 2, query_tile_rows=10, ref_block_rows=15)
+    found = knn.knn_join(q, r, 3, 2, query_tile_rows=10, base_block_rows=15)
     found.collect()
     assert "WindowGroupLimit" in _plan(found)
