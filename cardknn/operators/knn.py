@@ -93,12 +93,14 @@ def _grid(m: int, n: int, target_groups: int, q_rows: int, r_rows: int) -> tuple
 def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude: bool, out_names):
     """The per-group search: screen with BLAS, then rank exact distances.
 
-    Screening uses |q|^2 + |r|^2 - 2 q.r from one matrix product per chunk.
-    Its rounding error is below ``SCREEN_TOLERANCE * (|q|^2 + max |r|^2)``
-    by a wide margin, so every base row that can be among the k nearest
-    by exact distance stays a candidate; candidates are then ranked by the
-    exact sum of squared differences (added position by position), ties to
-    the lower base id. The answer is the one a full exact search gives.
+    Screening uses |r|^2 - 2 q.r from one matrix product per chunk (the
+    squared distance less |q|^2, which is constant within a row). Its
+    rounding error is below ``SCREEN_TOLERANCE * (|q|^2 + max |r|^2)`` by a
+    wide margin, and the cut-off is at least the k-th smallest screened
+    value, so every base row that can be among the k nearest by exact
+    distance stays a candidate; candidates are then ranked by the exact sum
+    of squared differences (added position by position), ties to the lower
+    base id. The answer is the one a full exact search gives.
 
     The returned function refers only to NumPy, pandas and values captured
     here, so executors need nothing but those to run it.
@@ -115,6 +117,21 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
             total += diff * diff
         return total
 
+    def kth_bound(values, kk):
+        """Per row, a value at least the kk-th smallest (cheap upper bound).
+
+        The kk-th smallest of the minima of 64-wide column chunks: kk chunks
+        have a minimum at or below it, so at least kk values are.
+        """
+        rows_n, n = values.shape
+        if n < 64 * kk or n < 256:
+            return np.partition(values, kk - 1, axis=1)[:, kk - 1]
+        whole = (n // 64) * 64
+        mins = values[:, :whole].reshape(rows_n, whole // 64, 64).min(axis=2)
+        if whole < n:
+            mins = np.concatenate([mins, values[:, whole:].min(axis=1, keepdims=True)], axis=1)
+        return np.partition(mins, kk - 1, axis=1)[:, kk - 1]
+
     def empty() -> pd.DataFrame:
         return pd.DataFrame({c: pd.Series([], dtype="object") for c in out_names})
 
@@ -138,21 +155,22 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
         rn = np.einsum("ij,ij->i", rf, rf)
         qn = np.einsum("ij,ij->i", qf, qf)
         rn_max = float(rn.max()) if n else 0.0
+        rf_m2t = np.ascontiguousarray((-2.0 * rf).T)
         kk = min(k, n)
         chunk = max(1, chunk_cells // n)
         out_q, out_c, out_d, out_rank = [], [], [], []
         for s in range(0, len(q), chunk):
             e = min(s + chunk, len(q))
-            approx = qf[s:e] @ rf.T
-            approx *= -2.0
-            approx += qn[s:e, None]
+            # |r|^2 - 2 q.r: the squared distance less |q|^2, a per-row
+            # constant that does not change the order within a row.
+            approx = qf[s:e] @ rf_m2t
             approx += rn[None, :]
             if has_exclude:
                 approx[qx[s:e, None] == rx[None, :]] = np.inf
             tol = screen_tol * (qn[s:e] + rn_max) + np.finfo(np.float64).tiny
             if kk < n:
-                kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-                rows, cols = np.nonzero(approx <= (kth + tol)[:, None])
+                bound = kth_bound(approx, kk)
+                rows, cols = np.nonzero(approx <= (bound + tol)[:, None])
             else:
                 rows, cols = np.nonzero(np.isfinite(approx))
             keep_fin = np.isfinite(approx[rows, cols])

@@ -46,7 +46,7 @@ def _brute(q, r, rlab, k):
 def cases(draw):
     d = draw(st.integers(1, 5))
     m = draw(st.integers(1, 12))
-    n = draw(st.integers(1, 25))
+    n = draw(st.one_of(st.integers(1, 25), st.integers(256, 900)))
     scale = draw(st.sampled_from([1e-6, 1.0, 1e3, 1e7]))
     grid = draw(st.booleans())
     rng = np.random.default_rng(draw(st.integers(0, 10_000)))
@@ -64,7 +64,7 @@ def cases(draw):
     return q, r, rng.integers(0, 3, size=m), rng.integers(0, 3, size=n), k
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=80, deadline=None)
 @given(cases())
 def test_kernel_equals_brute_force(case):
     q, r, qlab, rlab, k = case
@@ -88,3 +88,18 @@ def test_kernel_exclusion_skips_equal_values():
     run = _kernel(1, 1, [("label", T.IntegerType())], True, OUT)
     got = run(pdf).sort_values("_qid")
     assert list(got["_nid"]) == [1001, 1000]
+
+
+def test_kernel_large_base_with_duplicates_and_offset():
+    """Enough base rows for the chunk-minimum cut-off, with exact ties."""
+    rng = np.random.default_rng(11)
+    r = np.round(rng.normal(size=(700, 4)), 1) + 1e5
+    r[350:] = r[:350]  # every base vector twice
+    q = np.round(rng.normal(size=(15, 4)), 1) + 1e5
+    qlab, rlab = rng.integers(0, 2, 15), rng.integers(0, 3, 700)
+    run = _kernel(5, 4, [("label", T.IntegerType())], False, OUT)
+    got = run(_frame(q, r, qlab, rlab))
+    want = _brute(q, r, rlab, 5)
+    for i, lst in want.items():
+        rows = got[got["_qid"] == i].sort_values("_rank")
+        assert list(zip(rows["_nid"], rows["_nlabel"].astype(int))) == [(a, b) for a, b, _ in lst]
