@@ -117,20 +117,42 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
             total += diff * diff
         return total
 
-    def kth_bound(values, kk):
-        """Per row, a value at least the kk-th smallest (cheap upper bound).
-
-        The kk-th smallest of the minima of 64-wide column chunks: kk chunks
-        have a minimum at or below it, so at least kk values are.
+    def candidates(values, kk, tol):
+        """(rows, cols) of the values at or below a per-row cut-off.
+
+        The cut-off is at least the kk-th smallest value of its row, plus
+        ``tol``. With enough columns it is the kk-th smallest minimum of
+        64-wide column chunks (kk chunks have a minimum at or below it, so
+        at least kk values are), and only chunks whose minimum is within the
+        cut-off are scanned: the same set as a scan of the whole row.
         """
         rows_n, n = values.shape
         if n < 64 * kk or n < 256:
-            return np.partition(values, kk - 1, axis=1)[:, kk - 1]
-        whole = (n // 64) * 64
-        mins = values[:, :whole].reshape(rows_n, whole // 64, 64).min(axis=2)
+            kth = np.partition(values, kk - 1, axis=1)[:, kk - 1]
+            return np.nonzero(values <= (kth + tol)[:, None])
+        width = 64
+        n_chunks = n // width
+        whole = n_chunks * width
+        mins = values[:, :whole].reshape(rows_n, n_chunks, width).min(axis=2)
         if whole < n:
             mins = np.concatenate([mins, values[:, whole:].min(axis=1, keepdims=True)], axis=1)
-        return np.partition(mins, kk - 1, axis=1)[:, kk - 1]
+        cut = np.partition(mins, kk - 1, axis=1)[:, kk - 1] + tol
+        chunk_rows, chunk_ids = np.nonzero(mins <= cut[:, None])
+        found_rows, found_cols = [], []
+        full = chunk_ids < n_chunks
+        if full.any():
+            r1 = chunk_rows[full]
+            cols = chunk_ids[full][:, None] * width + np.arange(width)[None, :]
+            hit_i, hit_j = np.nonzero(values[r1[:, None], cols] <= cut[r1][:, None])
+            found_rows.append(r1[hit_i])
+            found_cols.append(cols[hit_i, hit_j])
+        if not full.all():
+            r2 = chunk_rows[~full]
+            tail = np.arange(whole, n)
+            hit_i, hit_j = np.nonzero(values[r2[:, None], tail[None, :]] <= cut[r2][:, None])
+            found_rows.append(r2[hit_i])
+            found_cols.append(tail[hit_j])
+        return np.concatenate(found_rows), np.concatenate(found_cols)
 
     def empty() -> pd.DataFrame:
         return pd.DataFrame({c: pd.Series([], dtype="object") for c in out_names})
@@ -169,8 +191,7 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
                 approx[qx[s:e, None] == rx[None, :]] = np.inf
             tol = screen_tol * (qn[s:e] + rn_max) + np.finfo(np.float64).tiny
             if kk < n:
-                bound = kth_bound(approx, kk)
-                rows, cols = np.nonzero(approx <= (bound + tol)[:, None])
+                rows, cols = candidates(approx, kk, tol)
             else:
                 rows, cols = np.nonzero(np.isfinite(approx))
             keep_fin = np.isfinite(approx[rows, cols])

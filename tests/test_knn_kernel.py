@@ -103,3 +103,11 @@ def test_kernel_large_base_with_duplicates_and_offset():
     for i, lst in want.items():
         rows = got[got["_qid"] == i].sort_values("_rank")
         assert list(zip(rows["_nid"], rows["_nlabel"].astype(int))) == [(a, b) for a, b, _ in lst]
+
+
+def test_kernel_with_one_side_empty():
+    run = _kernel(3, 2, [("label", T.IntegerType())], False, OUT)
+    only_base = _frame(np.zeros((0, 2)), np.ones((4, 2)), [], [0, 1, 0, 1])
+    only_query = _frame(np.ones((3, 2)), np.zeros((0, 2)), [0, 1, 0], [])
+    assert len(run(only_base)) == 0
+    assert len(run(only_query)) == 0
