@@ -267,7 +267,11 @@ def knn_join(
     carry_all = [c for c in [*part, *carry] if c != id_col]
     cores = parallelism(spark)
     target_groups = 4 * cores
-    fcols = [F.col(features_col).getItem(i).cast("double").alias(f"_f{i}") for i in range(width)]
+    # A vector of another width is an error, not a silently shorter distance.
+    checked = F.when(F.size(features_col) == width, F.col(features_col)).otherwise(
+        F.raise_error(F.concat(F.lit(f"kNN features must have {width} values, got "), F.size(features_col).cast("string")))
+    )
+    fcols = [checked.getItem(i).cast("double").alias(f"_f{i}") for i in range(width)]
 
     q = query.select(
         *[F.col(c) for c in carry_all],

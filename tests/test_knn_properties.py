@@ -120,3 +120,10 @@ def test_tile_major_partitioning_matches_brute_force(spark):
     for row in sorted(found.collect(), key=lambda x: (x["id"], x["rank"])):
         got.setdefault(row["id"], []).append((row["neighbor_id"], row["neighbor_label"]))
     assert got == want
+
+
+def test_ragged_vectors_are_an_error(spark):
+    q = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0])], "id bigint, features array<double>")
+    r = spark.createDataFrame([(10, 1, [1.0, 1.0])], "id bigint, label int, features array<double>")
+    with pytest.raises(Exception, match="must have 2 values"):
+        knn.knn_join(q, r, 1, 2).collect()
