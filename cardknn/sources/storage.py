@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -30,11 +31,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds the output of a committed write."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """True when ``path`` holds the output of a committed write.
+
+    Naming the marker file resolves it on the driver (a file listing, no
+    job): an absent marker is reported as a missing path.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
