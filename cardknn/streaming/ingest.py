@@ -18,6 +18,20 @@ ACCEPTED_SCHEMA = "file_name string, line_no int, features array<double>, label
 REJECTED_SCHEMA = "file_name string, line_no int, line string, reason string"
 
 
+def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Classify one micro-batch of lines and write both of its outputs.
+
+    Running it again for the same batch id (a replay after a failure)
+    replaces that batch's rows instead of adding to them.
+    """
+    classified = csv_lines.classify_lines(batch).persist()
+    try:
+        write_batch(csv_lines.accepted_from(classified), f"{out_dir}/transactions", batch_id)
+        write_batch(csv_lines.rejected_from(classified), f"{out_dir}/quarantine", batch_id)
+    finally:
+        classified.unpersist()
+
+
 def start_csv_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -33,12 +47,7 @@ def start_csv_ingest(
     lines = reader.parquet(landing_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = csv_lines.classify_lines(batch).persist()
-        try:
-            write_batch(csv_lines.accepted_from(classified), f"{out_dir}/transactions", batch_id)
-            write_batch(csv_lines.rejected_from(classified), f"{out_dir}/quarantine", batch_id)
-        finally:
-            classified.unpersist()
+        ingest_batch(batch, batch_id, out_dir)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
