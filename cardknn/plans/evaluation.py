@@ -175,15 +175,19 @@ def tuned_knn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reviewed_and_unreviewed(spark: SparkSession, data_dir: str, job: str):
-    """Reviewed rows (labels 0, 1) and unreviewed rows, both scaled by the former."""
+    """Reviewed rows (labels 0, 1) and unreviewed rows, both scaled by the former.
+
+    Both sides are stored in the job folder: the kNN join counts its inputs
+    before searching them, and should not repeat the feed's de-duplication.
+    """
+    out = job_dir(spark, job)
     feed = read_card_txns(spark, data_dir)
-    train = store(valid_points(feed, labels=[0, 1]), f"{job_dir(spark, job)}/reviewed")
+    train = store(valid_points(feed, labels=[0, 1]), f"{out}/reviewed")
     params = scaler_params(fit_scaler(train, "features", WIDTH, names=FEATURES_29))
     todo = assemble(scorable_transactions(feed).where(F.col("label").isNull()), FEATURES_29)
-    keep = ["txn_id", "label"]
     return (
-        standardize(train, "features", params, keep=keep),
-        standardize(todo, "features", params, keep=["txn_id"]),
+        standardize(train, "features", params, keep=["txn_id", "label"]),
+        store(standardize(todo, "features", params, keep=["txn_id"]), f"{out}/unreviewed"),
     )
 
 
