@@ -37,9 +37,15 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_quota_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels 0 and 1 split with exactly floor(0.7 n) training rows each."""
-    points = valid_points(read_card_txns(spark, data_dir), labels=[0, 1])
-    return sp.exact_quota_split(points).select("txn_id", "label", "split")
+    """Labels 0 and 1 split with exactly floor(0.7 n) training rows each.
+
+    The valid rows are stored first: the quota split reads them twice (to
+    count per bucket, then to rank), and should not de-duplicate the feed
+    twice.
+    """
+    out = job_dir(spark, "exact_quota_split")
+    points = store(valid_points(read_card_txns(spark, data_dir), labels=[0, 1]), f"{out}/points")
+    return sp.exact_quota_split(points.select("txn_id", "label")).select("txn_id", "label", "split")
 
 
 def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
