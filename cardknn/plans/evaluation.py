@@ -177,17 +177,20 @@ def tuned_knn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reviewed_and_unreviewed(spark: SparkSession, data_dir: str, job: str):
     """Reviewed rows (labels 0, 1) and unreviewed rows, both scaled by the former.
 
-    Both sides are stored in the job folder: the kNN join counts its inputs
-    before searching them, and should not repeat the feed's de-duplication.
+    The de-duplicated usable rows are stored in the job folder: both sides
+    and the kNN join's counts read them instead of repeating the feed's
+    de-duplication.
     """
     out = job_dir(spark, job)
     feed = read_card_txns(spark, data_dir)
-    train = store(valid_points(feed, labels=[0, 1]), f"{out}/reviewed")
+    # One de-duplication of the rows with usable features serves both sides.
+    usable = store(assemble(scorable_transactions(feed), FEATURES_29), f"{out}/usable")
+    train = usable.where(F.col("label").isin(0, 1))
     params = scaler_params(fit_scaler(train, "features", WIDTH, names=FEATURES_29))
-    todo = assemble(scorable_transactions(feed).where(F.col("label").isNull()), FEATURES_29)
+    todo = usable.where(F.col("label").isNull())
     return (
         standardize(train, "features", params, keep=["txn_id", "label"]),
-        store(standardize(todo, "features", params, keep=["txn_id"]), f"{out}/unreviewed"),
+        standardize(todo, "features", params, keep=["txn_id"]),
     )
 
 
