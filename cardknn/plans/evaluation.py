@@ -17,7 +17,7 @@ from cardknn.operators.metrics import evaluate, tag_outcomes
 from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
 from cardknn.operators.splits import folds
 from cardknn.operators.transactions import assemble, scorable_transactions
-from cardknn.plans.pipeline import knn_command, knn_predictions as predict_test, sample_command, scale_command, train_test, valid_points
+from cardknn.plans.pipeline import knn_command, knn_predictions as predict_test, sample_command, scale_command, train_test
 from cardknn.plans.splitting import scale_and_sample, store_split, train_fitted_split
 from cardknn.schemas import FEATURES_29
 from cardknn.session import job_dir
