@@ -7,10 +7,11 @@
     python -m cardknn knn    DATA_DIR OUT_DIR [K]     (default 3)
 
 On a cluster: ``spark-submit --py-files cardknn.zip cardknn/__main__.py scale
-DATA_DIR OUT_DIR`` and so on, with ``OUT_DIR`` on a shared file system. ``scale`` reads ``DATA_DIR/card_txns.parquet``
-and stores the scaler and the scaled dataset under ``OUT_DIR``; ``sample``
-splits the stored scaled dataset; ``knn`` classifies the stored test rows
-and prints the report. Each command reads what the previous one stored, and
+DATA_DIR OUT_DIR`` and so on, with ``OUT_DIR`` on a shared file system.
+
+``scale`` reads ``DATA_DIR/card_txns.parquet`` and stores the scaler and the
+scaled dataset under ``OUT_DIR``; ``sample`` splits the stored scaled
+dataset; ``knn`` classifies the stored test rows and prints the report. Each command reads what the previous one stored, and
 a rerun replaces its own outputs. ``normalize`` is accepted for ``scale``.
 """
 
