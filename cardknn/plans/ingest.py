@@ -8,6 +8,8 @@ alone, so new files append and re-deliveries never duplicate rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +63,24 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _ingest_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The job's tables for one input: re-ingesting it replaces per file,
+    and the files of another input never mix in."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{job_dir(spark, job)}/input-{key}"
+
+
 def ingest_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted landed lines as typed rows, stored by landed file."""
-    accepted, _ = ingest_lines(_lines(spark, data_dir), job_dir(spark, "ingest_csv_transactions"))
+    out = _ingest_dir(spark, "ingest_csv_transactions", data_dir)
+    accepted, _ = ingest_lines(_lines(spark, data_dir), out)
     return accepted
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landed lines with their reason, stored as a quarantine table."""
-    _, rejected = ingest_lines(_lines(spark, data_dir), job_dir(spark, "quarantine_csv_lines"))
+    out = _ingest_dir(spark, "quarantine_csv_lines", data_dir)
+    _, rejected = ingest_lines(_lines(spark, data_dir), out)
     return rejected
 
 

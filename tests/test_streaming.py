@@ -36,3 +36,9 @@ def test_restart_processes_only_new_files(spark, tmp_path):
     keys = ingested(spark, out).select("file_name", "line_no")
     assert keys.count() == keys.distinct().count()
     assert keys.count() == ingest_csv_transactions(spark, data_dir("sf0.01")).count()
+
+
+def test_batch_ingest_of_different_inputs_does_not_mix(spark):
+    small = ingest_csv_transactions(spark, data_dir("sf0.001")).count()
+    ingest_csv_transactions(spark, data_dir("sf0.01")).count()
+    assert ingest_csv_transactions(spark, data_dir("sf0.001")).count() == small
