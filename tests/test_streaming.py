@@ -40,5 +40,5 @@ def test_restart_processes_only_new_files(spark, tmp_path):
 
 def test_batch_ingest_of_different_inputs_does_not_mix(spark):
     small = ingest_csv_transactions(spark, data_dir("sf0.001")).count()
-    ingest_csv_transactions(spark, data_dir("sf0.01")).count()
+    ingest_csv_transactions(spark, data_dir("sf0.1")).count()  # more landed files
     assert ingest_csv_transactions(spark, data_dir("sf0.001")).count() == small
