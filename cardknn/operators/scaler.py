@@ -72,6 +72,32 @@ def fit_scaler(
     )
 
 
+def fit_scaler_by(df: DataFrame, by: Sequence[str], features: str = "features") -> DataFrame:
+    """Per-key scalers in one aggregate: ``by``, ``pos``, ``n``, ``mean``, ``std``.
+
+    Each key may have its own feature width (arrays of any length); a key's
+    positions are those its rows have.
+    """
+    cells = df.select(*by, F.posexplode(features).alias("_i", "_x"))
+    return cells.groupBy(*by, "_i").agg(
+        F.count("_x").alias("n"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std")
+    ).select(*by, (F.col("_i") + 1).cast("int").alias("pos"), F.col("n").cast("bigint").alias("n"), "mean", "std")
+
+
+def scaler_params_by(stats: DataFrame, by: str) -> dict:
+    """Read per-key scalers: key -> [(mean, std), ...] in position order.
+
+    Bounded by keys x positions, checked before the read.
+    """
+    rows = stats.select(by, "pos", "mean", "std").limit(MAX_POSITIONS + 1).collect()
+    if len(rows) > MAX_POSITIONS:
+        raise ValueError(f"per-key scalers may have at most {MAX_POSITIONS} positions in all")
+    out: dict = {}
+    for r in sorted(rows, key=lambda r: (r[by], r["pos"])):
+        out.setdefault(r[by], []).append((r["mean"], r["std"]))
+    return out
+
+
 def scaler_params(stats: DataFrame) -> list[tuple[float | None, float | None]]:
     """Read a fitted scaler: ``(mean, std)`` per position, in position order.
 
