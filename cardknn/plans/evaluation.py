@@ -155,23 +155,32 @@ def cross_validated_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_knn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose k by 5-fold CV on the training rows, then score the test rows.
 
-    One 15-NN search within the training rows (other folds only) yields the
-    cross-validated F-measure of every odd k; the best k (ties to the
-    smaller) is then read off one 15-NN search of the test rows.
+    One 15-NN search serves both steps: training rows (folds 0-4) search
+    the training rows of other folds, and test rows (fold -1, so nothing is
+    excluded) search all training rows. The predictions of every odd k are
+    stored once; the cross-validated F-measure picks k (ties to the smaller)
+    and the test rows are scored at that k.
     """
-    train, test = train_test(_split(spark, data_dir, "tuned_knn_evaluation"))
+    out = job_dir(spark, "tuned_knn_evaluation")
+    train, test = train_test(scale_and_sample(spark, data_dir, out))
     train_f = folds(train, scale=0.7)
-    kmax = max(TUNE_KS)
-    cv_nb = knn.knn_join(train_f, train_f, kmax, WIDTH, id_col="txn_id", carry=["label", "fold"], exclude_col="fold")
-    cv = evaluate(knn.predict_for_each_k(cv_nb, ["txn_id", "label"], TUNE_KS), by=["k"])
+    queries = train_f.unionByName(test.withColumn("fold", F.lit(-1)))
+    neighbors = knn.knn_join(
+        queries, train_f, max(TUNE_KS), WIDTH, id_col="txn_id", carry=["label", "fold"], exclude_col="fold"
+    )
+    predictions = store(
+        knn.predict_for_each_k(neighbors, ["txn_id", "label", "fold"], TUNE_KS), f"{out}/predictions"
+    )
+    cv = evaluate(predictions.where(F.col("fold") >= 0), by=["k"])
     best = cv.select("k", F.col("f_measure").alias("cv_f_measure")).orderBy(
         F.col("cv_f_measure").desc_nulls_last(), F.col("k")
     ).limit(1)
-    test_nb = knn.knn_join(test, train, kmax, WIDTH, id_col="txn_id", carry=["label"])
-    test_pred = knn.predict_for_each_k(test_nb, ["txn_id", "label"], TUNE_KS)
-    chosen = test_pred.join(F.broadcast(best), "k")
+    chosen = predictions.where(F.col("fold") < 0).join(F.broadcast(best), "k")
     scored = evaluate(chosen, by=["k", "cv_f_measure"])
-    return scored.select(F.col("k").cast("int").alias("k"), "cv_f_measure", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f_measure")
+    return scored.select(
+        F.col("k").cast("int").alias("k"),
+        "cv_f_measure", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f_measure",
+    )
 
 
 def _reviewed_and_unreviewed(spark: SparkSession, data_dir: str, job: str):
