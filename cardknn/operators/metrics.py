@@ -12,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-METRIC_COLUMNS = ["tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f_measure"]
-
-
 def outcome(label: str = "label", prediction: str = "prediction", positive: int = 1) -> Column:
     """'TP', 'FP', 'FN' or 'TN' for the given positive class.
 

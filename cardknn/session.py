@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,19 +78,9 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}"
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the output root, for one run of a job."""
-    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
 def parallelism(spark: SparkSession) -> int:
     """Cores the session can use at once (at least 1)."""
     try:
         return max(1, int(spark.sparkContext.defaultParallelism))
     except Exception:
         return max(1, os.cpu_count() or 1)
-
-
-def table_path(folder: str, name: str) -> str:
-    """Path of a stored table ``name`` inside ``folder``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"

@@ -236,3 +236,17 @@ def test_scaler_matches_spark_ml(spark):
     theirs = {r["txn_id"]: r["s"] for r in model.transform(vec).select("txn_id", vector_to_array("s").alias("s")).collect()}
     for k, v in ours.items():
         assert v == pytest.approx(theirs[k], abs=1e-12)
+
+
+def test_distance_column_matches_the_search(spark):
+    from pyspark.sql import functions as F
+
+    from cardknn.functions.vectors import euclidean_distance
+
+    train, test = _points(spark, TRAIN), _points(spark, TEST)
+    found = knn.knn_join(test, train, 6, 2).select("id", "neighbor_id", "distance")
+    pairs = found.join(test.select("id", F.col("features").alias("q")), "id").join(
+        train.select(F.col("id").alias("neighbor_id"), F.col("features").alias("r")), "neighbor_id"
+    )
+    for row in pairs.select("distance", euclidean_distance("q", "r", 2).alias("d")).collect():
+        assert row["distance"] == row["d"]
