@@ -163,9 +163,10 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
         r = pdf.loc[side == 1]
         if len(q) == 0 or len(r) == 0:
             return empty()
-        # Base rows in id order: among equal distances, the lower
-        # column index is then the lower id.
-        r = r.sort_values("_id", kind="stable")
+        # Base rows ordered by (excluded value, id): the rows a query row
+        # must skip then form one contiguous column range. Ties on distance
+        # are broken by the id itself, not by the column position.
+        r = r.sort_values(["_x", "_id"] if has_exclude else ["_id"], kind="stable")
         n = len(r)
         rf = np.ascontiguousarray(r[fcols].to_numpy(dtype=np.float64))
         rid = r["_id"].to_numpy(dtype=np.int64)
@@ -173,7 +174,10 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
         qf = np.ascontiguousarray(q[fcols].to_numpy(dtype=np.float64))
         qid = q["_id"].to_numpy(dtype=np.int64)
         qx = q["_x"].to_numpy() if has_exclude else None
-        rx = r["_x"].to_numpy() if has_exclude else None
+        if has_exclude:
+            rx = r["_x"].to_numpy()
+            x_values, x_start = np.unique(rx, return_index=True)
+            x_end = np.r_[x_start[1:], n]
         rn = np.einsum("ij,ij->i", rf, rf)
         qn = np.einsum("ij,ij->i", qf, qf)
         rn_max = float(rn.max()) if n else 0.0
@@ -188,7 +192,11 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
             approx = qf[s:e] @ rf_m2t
             approx += rn[None, :]
             if has_exclude:
-                approx[qx[s:e, None] == rx[None, :]] = np.inf
+                qxc = qx[s:e]
+                for v in np.unique(qxc):
+                    j = np.searchsorted(x_values, v)
+                    if j < len(x_values) and x_values[j] == v:
+                        approx[np.flatnonzero(qxc == v), x_start[j] : x_end[j]] = np.inf
             tol = screen_tol * (qn[s:e] + rn_max) + np.finfo(np.float64).tiny
             if kk < n:
                 rows, cols = candidates(approx, kk, tol)
@@ -199,7 +207,7 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
             if len(rows) == 0:
                 continue
             d = np.sqrt(exact_sq(qf, rf, rows + s, cols))
-            order = np.lexsort((cols, d, rows))
+            order = np.lexsort((rid[cols], d, rows))
             rows, cols, d = rows[order], cols[order], d[order]
             first = np.empty(len(rows), dtype=bool)
             first[0] = True

@@ -111,3 +111,23 @@ def test_kernel_with_one_side_empty():
     only_query = _frame(np.ones((3, 2)), np.zeros((0, 2)), [0, 1, 0], [])
     assert len(run(only_base)) == 0
     assert len(run(only_query)) == 0
+
+
+@settings(max_examples=60, deadline=None)
+@given(cases(), st.integers(1, 4), st.integers(0, 1000))
+def test_kernel_with_exclusion_equals_brute_force(case, n_values, seed):
+    """Base rows whose exclusion value equals the query row's are skipped."""
+    q, r, qlab, rlab, k = case
+    rng = np.random.default_rng(seed)
+    qx, rx = rng.integers(0, n_values, len(q)), rng.integers(0, n_values, len(r))
+    pdf = _frame(q, r, qlab, rlab)
+    pdf["_x"] = np.r_[qx, rx]
+    run = _kernel(k, q.shape[1], [("label", T.IntegerType())], True, OUT)
+    got = run(pdf)
+    for i in range(len(q)):
+        keep = rx != qx[i]
+        idx = np.flatnonzero(keep)
+        want = _brute(q[i : i + 1], r[keep], rlab[keep], k)[0]
+        want = [(1000 + idx[nid - 1000], lab) for nid, lab, _ in want]
+        rows = got[got["_qid"] == i].sort_values("_rank")
+        assert list(zip(rows["_nid"], rows["_nlabel"].astype(int))) == want
