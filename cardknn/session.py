@@ -39,30 +39,27 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    A local session without one gets a fresh temporary folder, which is also
-    registered as the context's checkpoint directory. A cluster session
-    without one is an error: a machine-local folder would not survive the
-    loss of an executor.
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint
+    directory. A local session with neither gets a fresh temporary folder,
+    registered as the context's checkpoint directory (so later calls find
+    it). A cluster session without one is an error: a machine-local folder
+    would not survive the loss of an executor.
     """
     value = _conf(spark, CHECKPOINT_CONF)
+    sc = spark.sparkContext
     if value:
-        _ensure_context_checkpoint(spark, value)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
         return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder before running cardknn jobs"
         )
-    value = tempfile.mkdtemp(prefix="cardknn-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    _ensure_context_checkpoint(spark, value)
-    return value
-
-
-def _ensure_context_checkpoint(spark: SparkSession, folder: str) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardknn-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
