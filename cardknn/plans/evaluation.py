@@ -21,7 +21,7 @@ from cardknn.plans.pipeline import knn_command, knn_predictions as predict_test,
 from cardknn.plans.splitting import scale_and_sample, store_split, train_fitted_split
 from cardknn.schemas import FEATURES_29
 from cardknn.session import job_dir
-from cardknn.sources.reports import read_report
+from cardknn.sources.reports import read_report_text
 from cardknn.sources.storage import store
 from cardknn.sources.tables import read_card_txns
 
@@ -39,11 +39,15 @@ def fraud_knn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship's stored report: Accuracy, Precision, Recall, F-measure."""
+    """The flagship's stored report: Accuracy, Precision, Recall, F-measure.
+
+    The rows are parsed back from the stored ``Name: value`` text lines, so
+    they show what the report file says.
+    """
     out = job_dir(spark, "metrics_report")
     split = scale_and_sample(spark, data_dir, out)
     knn_command(split, out, k=K)
-    return read_report(spark, f"{out}/report")
+    return read_report_text(spark, f"{out}/report")
 
 
 def _split(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
