@@ -46,7 +46,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     would not survive the loss of an executor.
     """
     value = _conf(spark, CHECKPOINT_CONF)
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        # A remote (Spark Connect) session: the setting is all there is.
+        if value:
+            return value.rstrip("/")
+        raise RuntimeError(f"set {CHECKPOINT_CONF} (or {OUTPUT_DIR_CONF}) to a shared folder")
     if value:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(value)
@@ -76,8 +81,21 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Cores the session can use at once (at least 1)."""
+    """Cores the session can use at once (at least 1).
+
+    From the context when there is one, else from
+    ``spark.default.parallelism``, else the local core count.
+    """
+    sc = _context(spark)
+    if sc is not None:
+        return max(1, int(sc.defaultParallelism))
+    value = _conf(spark, "spark.default.parallelism")
+    return max(1, int(value)) if value else max(1, os.cpu_count() or 1)
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote one."""
     try:
-        return max(1, int(spark.sparkContext.defaultParallelism))
+        return spark.sparkContext
     except Exception:
-        return max(1, os.cpu_count() or 1)
+        return None
