@@ -250,3 +250,23 @@ def test_distance_column_matches_the_search(spark):
     )
     for row in pairs.select("distance", euclidean_distance("q", "r", 2).alias("d")).collect():
         assert row["distance"] == row["d"]
+
+
+@pytest.mark.parametrize("bits, n0, n1, seed", [(1, 40, 3, 7), (3, 97, 11, 42), (8, 150, 1, 5), (16, 64, 0, 9)])
+def test_exact_quota_matches_a_sort_of_all_rows(spark, bits, n0, n1, seed):
+    """Ranks from bucket offsets equal ranks from one sort per class."""
+    import hashlib
+
+    rows = [(i, 0) for i in range(n0)] + [(10_000 + i, 1) for i in range(n1)] + [(20_000, 2)]
+    df = spark.createDataFrame(rows, "txn_id bigint, label int")
+    got = {r["txn_id"]: r["split"] for r in exact_quota_split(df, p=0.7, seed=seed, bucket_bits=bits).collect()}
+
+    def u(i):
+        return int(hashlib.md5(f"{seed}:{i}".encode()).hexdigest()[:8], 16) / 2**32
+
+    want = {}
+    for label, n in [(0, n0), (1, n1)]:
+        ids = sorted((u(i), i) for i, lab in rows if lab == label)
+        quota = int(0.7 * n)
+        want.update({i: ("train" if rank < quota else "test") for rank, (_, i) in enumerate(ids)})
+    assert got == want
