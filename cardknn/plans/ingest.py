@@ -97,8 +97,9 @@ def label_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scale command over landed files: 29 features standardized, stored.
 
-    As in the original job, the amount (field 30) is dropped and the
-    remaining 29 features are standardized over all valid lines.
+    Like the scale command on the feed, it uses the 29 features elapsed_s
+    and v1..v28: the amount (field 30) is dropped, and the 29 features are
+    standardized over all valid lines.
     """
     out = job_dir(spark, "scale_csv_files")
     accepted = csv_lines.accepted_lines(_lines(spark, data_dir)).select(

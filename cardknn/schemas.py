@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 COMPONENTS = [f"v{i}" for i in range(1, 29)]
 
 # The 29 model features, in order: seconds into the window, then v1..v28.
-# The amount is not a feature by default (the original job drops it).
+# The amount is not a feature by default; the 30-feature variant adds it.
 FEATURES_29 = ["elapsed_s", *COMPONENTS]
 
 # The 30-feature variant adds the amount at the end.
