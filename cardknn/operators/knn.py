@@ -254,6 +254,7 @@ def knn_join(
     exclude_col: str | None = None,
     query_tile_rows: int = QUERY_TILE_ROWS,
     base_block_rows: int = BASE_BLOCK_ROWS,
+    require_base: bool = False,
 ) -> DataFrame:
     """The k nearest base rows of every query row.
 
@@ -263,7 +264,8 @@ def knn_join(
     ``partition_by``, ``id_col``, ``carry``, ``rank`` (1..k),
     ``neighbor_id``, ``neighbor_label``, ``distance``. Neighbours are ordered
     by (Euclidean distance, base id); a query row with fewer than k
-    eligible base rows gets them all.
+    eligible base rows gets them all. With ``require_base``, query rows
+    without any base row to search are an error rather than an empty answer.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -297,6 +299,8 @@ def knn_join(
 
     if not part:
         m, n = _counts(q, r)
+        if require_base and m > 0 and n == 0:
+            raise ValueError("kNN needs at least one base row to classify the query rows")
         t, b = _grid(m, n, target_groups, query_tile_rows, base_block_rows)
         q = q.withColumn("_t", F.lit(t)).withColumn("_b", F.lit(b)).withColumn("_o", F.lit(0))
         r = r.withColumn("_t", F.lit(t)).withColumn("_b", F.lit(b)).withColumn("_o", F.lit(0))

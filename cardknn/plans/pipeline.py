@@ -108,7 +108,7 @@ def knn_predictions(
 ) -> DataFrame:
     """Majority-vote prediction of every test row: ``id, label, carry, prediction``."""
     keep = ["label", *carry]
-    neighbors = knn_join(test, train, k, width, id_col=id_col, carry=keep)
+    neighbors = knn_join(test, train, k, width, id_col=id_col, carry=keep, require_base=True)
     return predict(neighbors, [id_col, *keep])
 
 

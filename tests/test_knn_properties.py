@@ -127,3 +127,13 @@ def test_ragged_vectors_are_an_error(spark):
     r = spark.createDataFrame([(10, 1, [1.0, 1.0])], "id bigint, label int, features array<double>")
     with pytest.raises(Exception, match="must have 2 values"):
         knn.knn_join(q, r, 1, 2).collect()
+
+
+def test_classifying_without_training_rows_is_an_error(spark):
+    from cardknn.plans.pipeline import knn_predictions
+
+    test = spark.createDataFrame([(1, 0, [0.0, 1.0])], "txn_id bigint, label int, features array<double>")
+    train = test.limit(0)
+    with pytest.raises(ValueError, match="at least one base row"):
+        knn_predictions(train, test, 3, 2)
+    assert knn.knn_join(test, train, 1, 2, id_col="txn_id").count() == 0
