@@ -40,7 +40,7 @@ def knn_evaluate_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     points = store(sl.parse_stage_lines(_lines(spark, data_dir)), f"{out}/points")
     train = points.where(F.col("folder") == sl.TRAIN_FOLDER)
     test = points.where(F.col("folder") == sl.TEST_FOLDER)
-    neighbors = knn_join(test, train, K, sl.WIDTH, id_col="line_id", carry=["label"])
+    neighbors = knn_join(test, train, K, sl.WIDTH, id_col="line_id", carry=["label"], require_base=True)
     metrics = store(evaluate(predict(neighbors, ["line_id", "label"])), f"{out}/metrics")
     write_report(metrics, f"{out}/report")
     return metrics
