@@ -106,10 +106,10 @@ def find_words(data: np.ndarray, at: np.ndarray, inside: np.ndarray, fold: np.nd
     starts = np.flatnonzero(is_word & (~padded[:-2] | edge[:-1]))
     ends = np.flatnonzero(is_word & (~padded[2:] | edge[1:])) + 1
     first = np.searchsorted(starts, at)
-    return Words(data, starts, ends, first, _hash(fold[data[is_word]], ends - starts))
+    return Words(data, starts, ends, first, hash_runs(fold[data[is_word]], ends - starts))
 
 
-def _hash(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_runs(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash consecutive runs of ``data`` with the given lengths."""
     if not len(lengths):
         return np.zeros(0, dtype=np.uint64)
