@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # A finite decimal number as text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. NaN, Infinity, hex and
-# empty text do not match.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# empty text do not match, nor does a number with a line break behind it.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(c: str | Column) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def outcome(label: str = "label", prediction: str = "prediction", positive: int = 1) -> Column:
     """'TP', 'FP', 'FN' or 'TN' for the given positive class.
 
@@ -81,6 +82,16 @@ def evaluate(predictions: DataFrame, positive: int | Column = 1, by: Sequence[st
     return counts.select(*by, "tp", "fp", "fn", "tn", *ratios())
 
 
+def evaluate_each(keys: DataFrame, predictions: DataFrame, by: Sequence[str], positive: int | Column = 1) -> DataFrame:
+    """Like ``evaluate`` per ``by``, with one row for each row of ``keys``.
+
+    A key without predictions gets zero counts and NULL ratios.
+    """
+    counts = predictions.groupBy(*by).agg(*confusion_counts(positive))
+    every = keys.join(counts, list(by), "left").fillna(0, ["tp", "fp", "fn", "tn"])
+    return every.select(*keys.columns, "tp", "fp", "fn", "tn", *ratios())
+
+
 def per_class_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Support, predicted, correct, precision, recall and F-measure per class.
 

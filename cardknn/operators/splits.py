@@ -10,6 +10,7 @@ task (see ``exact_quota_split``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,7 +81,8 @@ def exact_quota_split(
     over those counts gives each bucket's starting rank, and a window ranks
     rows only within their (class, bucket). Buckets are filled by a hash, so
     they stay even whatever the data, and the count table is bounded by
-    classes x 2^bucket_bits rows, so it is broadcast.
+    classes x 2^bucket_bits rows, so it is broadcast. The quota is a decimal
+    product: in doubles 0.7 * 90 is just below 63.
     """
     _check_fraction(p)
     u = split_u(seed, id_col)
@@ -96,7 +98,7 @@ def exact_quota_split(
         label_col,
         "_bucket",
         (F.sum("_c").over(class_w.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-        F.floor(F.sum("_c").over(Window.partitionBy(label_col)) * F.lit(float(p)))
+        F.floor(F.sum("_c").over(Window.partitionBy(label_col)) * F.lit(Decimal(str(p))))
         .cast("bigint")
         .alias("_quota"),
     ).fillna(0, subset=["_before"])

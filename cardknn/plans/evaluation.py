@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardknn.functions.dates import day_utc
 from cardknn.operators import knn
-from cardknn.operators.metrics import evaluate, tag_outcomes
+from cardknn.operators.metrics import evaluate, evaluate_each, tag_outcomes
 from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
 from cardknn.operators.splits import folds
 from cardknn.operators.transactions import assemble, scorable_transactions
@@ -127,12 +127,16 @@ def fraud_knn_evaluation_train_fit(spark: SparkSession, data_dir: str) -> DataFr
     return knn_command(split, out, k=K)
 
 
+def _candidates(spark: SparkSession, ks: list[int]) -> DataFrame:
+    return spark.createDataFrame([(k,) for k in ks], "k int")
+
+
 def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics for k = 1..15 from one 15-NN search on the flagship split."""
     train, test = train_test(_split(spark, data_dir, "knn_k_sweep"))
     neighbors = knn.knn_join(test, train, max(SWEEP_KS), WIDTH, id_col="txn_id", carry=["label"])
     predictions = knn.predict_for_each_k(neighbors, ["txn_id", "label"], SWEEP_KS)
-    return evaluate(predictions, by=["k"]).withColumn("k", F.col("k").cast("int"))
+    return evaluate_each(_candidates(spark, SWEEP_KS), predictions, by=["k"])
 
 
 def _kept_scaled(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -175,15 +179,13 @@ def tuned_knn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = store(
         knn.predict_for_each_k(neighbors, ["txn_id", "label", "fold"], TUNE_KS), f"{out}/predictions"
     )
-    cv = evaluate(predictions.where(F.col("fold") >= 0), by=["k"])
+    cv = evaluate_each(_candidates(spark, TUNE_KS), predictions.where(F.col("fold") >= 0), by=["k"])
     best = cv.select("k", F.col("f_measure").alias("cv_f_measure")).orderBy(
         F.col("cv_f_measure").desc_nulls_last(), F.col("k")
     ).limit(1)
-    chosen = predictions.where(F.col("fold") < 0).join(F.broadcast(best), "k")
-    scored = evaluate(chosen, by=["k", "cv_f_measure"])
+    scored = evaluate_each(best, predictions.where(F.col("fold") < 0), by=["k"])
     return scored.select(
-        F.col("k").cast("int").alias("k"),
-        "cv_f_measure", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f_measure",
+        "k", "cv_f_measure", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f_measure",
     )
 
 

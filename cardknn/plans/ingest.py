@@ -8,8 +8,6 @@ alone, so new files append and re-deliveries never duplicate rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +20,34 @@ from cardknn.sources.storage import read_published, store
 from cardknn.sources.tables import read_table
 
 WIDTH = len(FEATURES_29)
+ACCEPTED_SCHEMA = "file_name string, line_no int, features array<double>, label int"
+REJECTED_SCHEMA = "file_name string, line_no int, line string, reason string"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_csv_lines")
 
 
-def read_by_file(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by ``append_by_file`` (its partitions are whole files)."""
-    return spark.read.parquet(path)
+def read_by_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by ``append_by_file``, without its marker rows.
+
+    The declared schema keeps file names text, also those that look like
+    numbers.
+    """
+    table = spark.read.schema(schema).parquet(path).where(F.col("line_no").isNotNull())
+    return table.select([name.split()[0] for name in schema.split(", ")])
+
 
+def append_by_file(df: DataFrame, files: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by file_name, replacing the rows of ``files``.
 
-def append_by_file(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by file_name, replacing only those files' rows."""
+    Each of these files gets a marker row (without a line number), so a file
+    that has no row in ``df`` any more still replaces its earlier rows.
+    """
+    marked = df.unionByName(files.select("file_name"), allowMissingColumns=True)
     (
-        df.write.mode("overwrite")
+        marked.repartition("file_name")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .parquet(path)
@@ -53,33 +64,27 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     spark = lines.sparkSession
     classified = csv_lines.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_by_file(csv_lines.accepted_from(classified), f"{out_dir}/transactions")
-        append_by_file(csv_lines.rejected_from(classified), f"{out_dir}/quarantine")
+        files = classified.select("file_name").distinct()
+        append_by_file(csv_lines.accepted_from(classified), files, f"{out_dir}/transactions")
+        append_by_file(csv_lines.rejected_from(classified), files, f"{out_dir}/quarantine")
     finally:
         classified.unpersist()
     return (
-        read_by_file(spark, f"{out_dir}/transactions").select("file_name", "line_no", "features", "label"),
-        read_by_file(spark, f"{out_dir}/quarantine").select("file_name", "line_no", "line", "reason"),
+        read_by_file(spark, f"{out_dir}/transactions", ACCEPTED_SCHEMA),
+        read_by_file(spark, f"{out_dir}/quarantine", REJECTED_SCHEMA),
     )
 
 
-def _ingest_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The job's tables for one input: re-ingesting it replaces per file,
-    and the files of another input never mix in."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/input-{key}"
-
-
 def ingest_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted landed lines as typed rows, stored by landed file."""
-    out = _ingest_dir(spark, "ingest_csv_transactions", data_dir)
+    out = job_dir(spark, "ingest_csv_transactions")
     accepted, _ = ingest_lines(_lines(spark, data_dir), out)
     return accepted
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landed lines with their reason, stored as a quarantine table."""
-    out = _ingest_dir(spark, "quarantine_csv_lines", data_dir)
+    out = job_dir(spark, "quarantine_csv_lines")
     _, rejected = ingest_lines(_lines(spark, data_dir), out)
     return rejected
 

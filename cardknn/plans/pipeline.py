@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardknn.operators.knn import knn_join, predict
@@ -25,7 +25,11 @@ from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
 from cardknn.operators.splits import TEST, TRAIN, stratified_split
 from cardknn.operators.transactions import assemble, valid_transactions
 from cardknn.schemas import FEATURES_29
+from cardknn.sources.csv_files import read_landed_lines
+from cardknn.sources.csv_lines import accepted_lines
+from cardknn.sources.labeled_text import read_label_first
 from cardknn.sources.reports import write_report
+from cardknn.sources.stage_lines import TEST_FOLDER, TRAIN_FOLDER
 from cardknn.sources.storage import store
 
 
@@ -77,6 +81,29 @@ def scale_command(
     return scale_points(points, out_dir, list(feature_cols), ["txn_id", "label", *extra])
 
 
+def scale_text_command(spark: SparkSession, csv_dir: str, out_dir: str) -> Scaled:
+    """The scale command over a folder of comma-separated transaction files.
+
+    Lines that are no valid transaction are left out; a line's id stands for
+    the transaction id.
+    """
+    lines = read_landed_lines(spark, csv_dir).withColumn("line_no", F.col("line_id"))
+    points = accepted_lines(lines).select(
+        F.col("line_no").alias("txn_id"), "label", F.slice("features", 1, len(FEATURES_29)).alias("features")
+    )
+    return scale_points(points, out_dir, FEATURES_29, ["txn_id", "label"])
+
+
+def split_from_text(spark: SparkSession, text_dir: str, out_dir: str, width: int = len(FEATURES_29)) -> DataFrame:
+    """Store a split that lies in label-first text folders, with a new id per row."""
+    sides = [
+        read_label_first(spark, f"{text_dir}/{folder}", width).withColumn("split", F.lit(side))
+        for folder, side in ((TRAIN_FOLDER, TRAIN), (TEST_FOLDER, TEST))
+    ]
+    rows = sides[0].unionByName(sides[1]).withColumn("txn_id", F.monotonically_increasing_id())
+    return store(rows, f"{out_dir}/split", partition_by=["split"])
+
+
 def sample_command(
     scaled: DataFrame,
     out_dir: str,

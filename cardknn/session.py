@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -76,8 +77,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of one job; a rerun replaces what it holds."""
-    return f"{output_root(spark)}/{job}"
+    """A new output folder for one call of a job.
+
+    Results are read from their folder when they are used, so no call may
+    replace what an earlier one stored.
+    """
+    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardknn.functions.numbers import DECIMAL_NUMBER, is_finite, is_whole
+from cardknn.functions.numbers import is_decimal_number, is_whole
 
 N_FIELDS = 31
 HEADER_FIRST_FIELD = "elapsed_s"
@@ -31,19 +31,15 @@ REJECT_REASONS = ("field_count", "bad_number", "bad_label")
 INT_MAX = 2147483647
 
 
-def _number_ok(x: Column) -> Column:
-    return x.rlike(DECIMAL_NUMBER) & is_finite(x.try_cast("double"))
-
-
 def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_text`` (no trailing CR), ``_raw`` (split) and ``_fields`` (cleaned)."""
-    text = F.regexp_replace(F.col(line), r"\r$", "")
+    text = F.regexp_replace(F.col(line), r"\r\z", "")
     return (
         lines.withColumn("_text", text)
         .withColumn("_raw", F.split(F.col("_text"), ",", -1))
         .withColumn(
             "_fields",
-            F.transform("_raw", lambda x: F.regexp_replace(F.trim(x), r'^"(.*)"$', "$1")),
+            F.transform("_raw", lambda x: F.regexp_replace(F.trim(x), r'^"(.*)"\z', "$1")),
         )
     )
 
@@ -52,8 +48,8 @@ def _status() -> Column:
     fields = F.col("_fields")
     label_text = F.try_element_at(fields, F.lit(N_FIELDS))
     label_value = label_text.try_cast("double")
-    numbers_ok = F.forall(F.slice(fields, 1, N_FIELDS - 1), _number_ok)
-    label_ok = _number_ok(label_text) & is_whole(label_value) & (F.abs(label_value) <= F.lit(float(INT_MAX)))
+    numbers_ok = F.forall(F.slice(fields, 1, N_FIELDS - 1), is_decimal_number)
+    label_ok = is_decimal_number(label_text) & is_whole(label_value) & (F.abs(label_value) <= F.lit(float(INT_MAX)))
     return (
         F.when(F.col("_text").rlike(r"^\s*$"), F.lit("blank"))
         .when(F.trim(F.try_element_at(F.col("_raw"), F.lit(1))) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))

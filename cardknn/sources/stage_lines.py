@@ -4,7 +4,7 @@ A line is ``label,f1,...,f29``: the label printed as a double (``1.0``) and
 the features as the JVM prints doubles (``-0.123``, ``1.0E-4``). The folder
 (the file name up to its first ``/``) says whether a line is training or
 test data. A line is usable when it has exactly 30 comma-separated fields,
-all finite numbers, the first one whole. A stopped writer can leave its last
+all finite numbers, the first one whole and within INT. A stopped writer can leave its last
 line cut off; such lines fail the check and are reported per file.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardknn.functions.numbers import DECIMAL_NUMBER, is_finite, is_whole
+from cardknn.functions.numbers import is_decimal_number, is_whole
 
 N_FIELDS = 30
 WIDTH = 29
@@ -21,18 +21,15 @@ TRAIN_FOLDER = "stratified_train"
 TEST_FOLDER = "stratified_test"
 
 
-def _number_ok(x: Column) -> Column:
-    return x.rlike(DECIMAL_NUMBER) & is_finite(x.try_cast("double"))
-
-
 def with_usable(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_fields`` (the split line) and ``usable``."""
     split = lines.withColumn("_fields", F.split(F.col(line), ",", -1))
     fields = F.col("_fields")
     ok = (
         (F.size(fields) == F.lit(N_FIELDS))
-        & F.forall(fields, _number_ok)
+        & F.forall(fields, is_decimal_number)
         & is_whole(F.try_element_at(fields, F.lit(1)).try_cast("double"))
+        & F.try_element_at(fields, F.lit(1)).try_cast("double").try_cast("int").isNotNull()
     )
     return split.withColumn("usable", F.coalesce(ok, F.lit(False)))
 

@@ -10,15 +10,25 @@ kept in the checkpoint, output is exactly once across stops and restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardknn.schemas import CARD_TXNS
 
-# How far behind the newest arrival a repeated delivery may still come and
-# be recognised. Copies of a transaction carry the same arrival time, so this
-# only has to cover how far out of arrival order files land.
-DEDUP_WATERMARK = "2 hours"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def distinct_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landed transactions, each once, however late a file lands.
+
+    The stream remembers every transaction id it has seen, so its state
+    grows by one key per transaction. RocksDB keeps it on disk.
+    """
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    return spark.readStream.schema(CARD_TXNS).parquet(landing_dir).dropDuplicates(["txn_id"])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -32,18 +42,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema_hint: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch outputs written to ``path`` (without ``batch_id``).
 
-    A folder no batch has written to yet reads as empty when ``schema_hint``
-    is given.
+    A folder that no batch has written yet reads as empty; any other error
+    is raised.
     """
     try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        if schema_hint is None:
+        return spark.read.schema(f"{schema}, batch_id int").parquet(path).drop("batch_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema_hint)
+        return spark.createDataFrame([], schema)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

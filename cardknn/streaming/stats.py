@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardknn.operators.transactions import valid_features
-from cardknn.schemas import CARD_TXNS, FEATURES_29
+from cardknn.schemas import FEATURES_29
 from cardknn.sources.storage import read_published
-from cardknn.streaming.common import DEDUP_WATERMARK, run_until_caught_up
+from cardknn.streaming.common import distinct_feed, run_until_caught_up
 
 
 def start_feature_stats(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str):
     """Start the running-statistics stream; returns the query."""
-    feed = spark.readStream.schema(CARD_TXNS).parquet(landing_dir)
-    distinct = feed.withWatermark("ingest_ts", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["txn_id"])
+    distinct = distinct_feed(spark, landing_dir)
     valid = distinct.where(F.col("label").isNotNull() & valid_features(FEATURES_29))
     aggs = []
     for i, c in enumerate(FEATURES_29):

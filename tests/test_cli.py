@@ -6,7 +6,10 @@ import pytest
 
 from cardknn.__main__ import main, parse
 from cardknn.plans.evaluation import fraud_knn_evaluation
+from cardknn.sources.csv_lines import accepted_lines
+from cardknn.sources.labeled_text import write_label_first
 from cardknn.sources.storage import read_published
+from cardknn.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -22,6 +25,24 @@ def test_commands_chain_to_the_flagship(spark, tmp_path, capsys):
     assert ours == flagship
 
 
+def test_text_files_through_all_commands(spark, tmp_path):
+    """CSV files are scaled and split, handed over as text and classified."""
+    landing, out, text = (str(tmp_path / name) for name in ("landing", "run", "text"))
+    lines = read_table(spark, data_dir("sf0.01"), "txn_csv_lines")
+    lines.select("line").coalesce(1).write.option("lineSep", "\n").text(landing)
+    for part in (tmp_path / "landing").glob("part-*"):
+        part.rename(part.with_suffix(".csv"))
+    assert main(["scale", landing, out, "--text"]) == 0
+    assert read_published(spark, f"{out}/scaled").count() == accepted_lines(lines).count()
+    assert main(["sample", "-", out]) == 0
+    split = read_published(spark, f"{out}/split")
+    for side in ("train", "test"):
+        write_label_first(split.where(split.split == side), f"{text}/stratified_{side}", 29)
+    assert main(["knn", text, str(tmp_path / "again"), "3", "--text"]) == 0
+    metrics = read_published(spark, str(tmp_path / "again/metrics")).first()
+    assert metrics.tp + metrics.fp + metrics.fn + metrics.tn == split.where("split = 'test'").count() > 0
+
+
 @pytest.mark.parametrize(
     "argv",
     [["fit", "d", "o"], ["sample", "d", "o", "1.5"], ["knn", "d", "o", "0"], ["scale", "d", "o", "3"]],

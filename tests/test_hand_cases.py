@@ -151,7 +151,7 @@ def test_exact_quota_counts(spark):
     split = exact_quota_split(_split_rows(spark), p=0.7, bucket_bits=2).collect()
     for label, n in [(0, 24), (1, 6)]:
         train = sum(1 for r in split if r["label"] == label and r["split"] == "train")
-        assert train == int(0.7 * n)
+        assert train == 7 * n // 10
 
 
 TRAIN = [(1, 0, [0.0, 0.0]), (2, 0, [1.0, 0.0]), (3, 0, [0.0, 1.0]), (4, 1, [4.0, 4.0]), (5, 1, [5.0, 4.0]), (6, 1, [4.0, 5.0])]
@@ -252,7 +252,7 @@ def test_distance_column_matches_the_search(spark):
         assert row["distance"] == row["d"]
 
 
-@pytest.mark.parametrize("bits, n0, n1, seed", [(1, 40, 3, 7), (3, 97, 11, 42), (8, 150, 1, 5), (16, 64, 0, 9)])
+@pytest.mark.parametrize("bits, n0, n1, seed", [(1, 40, 3, 7), (3, 90, 11, 42), (8, 180, 1, 5), (16, 170, 0, 9)])
 def test_exact_quota_matches_a_sort_of_all_rows(spark, bits, n0, n1, seed):
     """Ranks from bucket offsets equal ranks from one sort per class."""
     import hashlib
@@ -267,6 +267,6 @@ def test_exact_quota_matches_a_sort_of_all_rows(spark, bits, n0, n1, seed):
     want = {}
     for label, n in [(0, n0), (1, n1)]:
         ids = sorted((u(i), i) for i, lab in rows if lab == label)
-        quota = int(0.7 * n)
+        quota = 7 * n // 10
         want.update({i: ("train" if rank < quota else "test") for rank, (_, i) in enumerate(ids)})
     assert got == want

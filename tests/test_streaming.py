@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from cardknn.plans.ingest import ingest_csv_transactions
+from cardknn.plans.feed import feature_stats
+from cardknn.plans.ingest import ingest_csv_transactions, ingest_lines
+from cardknn.plans.splitting import stratify_split
+from cardknn.sources.csv_lines import classify_lines
 from cardknn.sources.tables import read_table
+from cardknn.streaming import stats
 from cardknn.streaming.ingest import ingest_batch, ingest_landed, ingested, quarantined
 from tests.conftest import data_dir
 
@@ -42,3 +46,40 @@ def test_batch_ingest_of_different_inputs_does_not_mix(spark):
     small = ingest_csv_transactions(spark, data_dir("sf0.001")).count()
     ingest_csv_transactions(spark, data_dir("sf0.1")).count()  # more landed files
     assert ingest_csv_transactions(spark, data_dir("sf0.001")).count() == small
+
+
+def test_rows_that_land_late_count_once(spark, tmp_path):
+    """The newest half lands first, then the oldest, then everything again."""
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/card_txns.parquet")
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    middle = feed.approxQuantile("elapsed_s", [0.5], 0.0)[0]
+    for wave in (feed.where(feed.elapsed_s > middle), feed.where(feed.elapsed_s <= middle), feed):
+        wave.coalesce(1).write.mode("append").parquet(landing)
+        stats.run(stats.start_feature_stats(spark, landing, out, checkpoint))
+    got = {r.pos: r.n for r in stats.current_stats(spark, out).collect()}
+    assert got == {r.pos: r.n for r in feature_stats(spark, data_dir("sf0.001")).collect()}
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+
+
+def test_a_file_delivered_again_leaves_no_old_rows(spark, tmp_path):
+    good, bad = ",".join(["1.5"] * 30 + ["0"]), "no transaction"
+    out = str(tmp_path / "out")
+    accepted, rejected = ingest_lines(_lines(spark, [(1, "20240101", 1, good)]), out)
+    assert [r.file_name for r in accepted.collect()] == ["20240101"] and rejected.count() == 0
+    accepted, rejected = ingest_lines(_lines(spark, [(1, "20240101", 1, bad)]), out)
+    assert accepted.count() == 0 and rejected.count() == 1
+
+
+def test_one_carriage_return_is_dropped_and_no_more(spark):
+    fields = ["1.5"] * 30 + ["0"]
+    lines = [",".join(fields) + "\r", ",".join(fields) + "\r\r", ",".join(["1.5\r", *fields[1:]])]
+    rows = classify_lines(_lines(spark, [(i, "f", i, line) for i, line in enumerate(lines)])).orderBy("line_no")
+    assert [r.status for r in rows.collect()] == ["ok", "bad_label", "bad_number"]
+
+
+def test_results_of_two_calls_can_be_read_in_any_order(spark):
+    first, second = (stratify_split(spark, data_dir(name)) for name in ("sf0.001", "sf0.01"))
+    assert second.count() > first.count() > 0
