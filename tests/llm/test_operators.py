@@ -217,6 +217,20 @@ def test_similar_lines(spark):
     }
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    lines = [
+        "https://example.org/archive/first-volume.html",
+        "https://example.org/catalogue/another.pdf",
+        "今天天气很好我们一起去公园散步吧",
+        "今天天气不好所以大家都留在家里看书",
+        "\r",
+        "\r",
+    ]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = by_id(remove_similar_lines(docs, Workspace(spark, "test")))
+    assert [got[i].kept_text for i in range(len(lines))] == lines
+
+
 def test_licenses(spark):
     bsd = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided:",
