@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardknn.session import output_root
 
+#: Spark deletes the shuffle files of a query when it ends, not when the driver next collects garbage.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A new shared folder for the tables that one run of ``job`` writes."""
@@ -22,9 +25,16 @@ class Workspace:
         self.root = f"{output_root(spark)}/{job}-{uuid.uuid4().hex}"
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` of this run and return the stored table."""
-        path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        """Write ``df`` as table ``name`` of this run and return the stored table.
+
+        Shuffle files behind the table are deleted at once, since later steps read the table.
+        """
+        path, before = f"{self.root}/{name}", self.spark.conf.get(_CLEAN_UP)
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
