@@ -1,10 +1,10 @@
 """Licences named or quoted in documents, recognised sentence by sentence.
 
-A text is cut into sentences. Each is normalised and mapped to a known
-licence sentence; all others are dropped. What remains is a short sequence of
-sentence ids, against which the rules are matched in order: a rule names the
-sentences that make up a licence, in their order, and other text may stand
-between them. The sentences a rule has matched are used up, so a general rule
+A text is cut into sentences. Each is normalised and searched for the known
+phrases of licences; sentences without any are dropped. What remains is a short
+sequence of phrase ids, against which the rules are matched in order: a rule names the
+phrases that make up a licence, in their order, and other text may stand
+between them. The phrases a rule has matched are used up, so a general rule
 does not report a licence again that a more special one has found.
 
 Everything happens within the row of a document, without a shuffle.
@@ -15,29 +15,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentence id and the normalised sentence: small letters and digits, other runs made one space.
+#: Id and phrase, as it stands anywhere in a normalised sentence: small letters and digits, other runs made one space.
+#: No phrase may reach over a sentence end, which is also a semicolon or a colon.
 SENTENCES = {
     "named_mit": r"(released|licensed|distributed|available) under the (terms of the )?mit licen[sc]e",
     "named_apache2": r"licensed under the apache licen[sc]e version 2 0( the licen[sc]e)?",
     "named_gpl": r"this (work|program|software) is licensed under the gnu general public licen[sc]e version [0-9]+",
     "named_cc": r"(this work is )?licensed under (a )?(cc|creative commons) (by|attribution).*",
     "named_spdx": r"spdx licen[sc]e identifier [a-z0-9 ]+",
-    "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
-    "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
-    "mit_as_is": r"the software is provided as is without warranty of any kind express or implied.*",
-    "isc_grant": r"permission to use copy modify and or distribute this software for any purpose.*",
-    "isc_as_is": r"the software is provided as is and the author disclaims all warranties.*",
-    "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
-    "bsd_source": r"([0-9] )?redistributions of source code must retain the above copyright notice.*",
-    "bsd_binary": r"([0-9] )?redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd_names": r"([0-9] )?neither the name of .* may be used to endorse or promote products.*",
-    "bsd_as_is": r"this software is provided by the .* as is and any express or implied warranties.*",
+    "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies",
+    "mit_as_is": r"the software is provided as is without warranty of any kind express or implied",
+    "isc_grant": r"permission to use copy modify and (or )?distribute this software for any purpose",
+    "isc_as_is": r"the software is provided as is and .*disclaims all warranties",
+    "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd_source": r"redistributions of source code must retain the above copyright notice",
+    "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd_names": r"may be used to endorse or promote products",
+    "bsd_as_is": r"as is and any express or implied warranties",
     "apache_terms": r"you may not use this file except in compliance with the licen[sc]e",
-    "gpl_terms": r"(this program|it) is free software you can redistribute it and or modify it under the terms of the gnu "
-    r"general public licen[sc]e.*",
-    "lgpl_terms": r"this library is free software you can redistribute it and or modify it under the terms of the gnu "
-    r"(lesser|library) general public licen[sc]e.*",
-    "mpl_terms": r"this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0",
+    "gpl_terms": r"you (can|may) redistribute it and or modify it under the terms of (version [0-9 ]+ of )?the gnu general "
+    r"public licen[sc]e",
+    "lgpl_terms": r"you (can|may) redistribute it and or modify it under the terms of (version [0-9 ]+ of )?the gnu (lesser|"
+    r"library) general public licen[sc]e",
+    "mpl_terms": r"this source code form is subject to the terms of the mozilla public licen[sc]e v(ersion)? 2 0",
 }
 
 #: Licence and its sentences in order; special rules stand before general ones.
@@ -59,20 +60,33 @@ RULES = [
 
 #: A sentence without any of these words is none of the above.
 _HINTS = r"(?i)licen[sc]e|permi|redistribut|copyright|warrant|free software|endorse"
-_SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+#: The dot of "v. 2.0" and the colon of an SPDX tag end no sentence.
+_SENTENCE_END = r"(?i)(?<=[.;:!?])(?<!\bv\.)(?<!\bver\.)(?<!identifier:)\s+|\n\s*\n"
 
 
-def _sentence_id(sentence: Column) -> Column:
+#: Phrases as single characters, so that rules are patterns over them.
+_SIGNS = {name: chr(256 + i) for i, name in enumerate(SENTENCES)}
+
+
+def _phrase_ids(sentence: Column) -> Column:
+    """Ids of all phrases in a sentence."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    known = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES.items()):
-        known = F.when(plain.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(known)
-    return known
+    return F.array_compact(
+        F.array(*[F.when(plain.rlike(rf"\b(?:{phrase})\b"), F.lit(name)) for name, phrase in SENTENCES.items()])
+    )
+
+
+def _rule(license: str, phrases: list[str]) -> Column:
+    """A rule as a pattern; a gap holds neither the next phrase nor another start, so matching takes linear time."""
+    signs = [_SIGNS[p] for p in phrases]
+    pattern = signs[0] + "".join(f"([^{signs[0]}{b}]*){b}" for b in signs[1:])
+    gaps = "".join(f"${i}" for i in range(1, len(signs)))
+    return F.struct(F.lit(pattern).alias("pattern"), F.lit(gaps).alias("gaps"), F.lit(license).alias("license"))
 
 
 def _apply_rule(state: Column, rule: Column) -> Column:
-    """Take the sentences of ``rule`` out of the sequence as long as they match."""
-    left = F.regexp_replace(state["sentences"], rule["pattern"], "$1 ")
+    """Take the phrases of ``rule`` out of the sequence wherever they match; those in between stay."""
+    left = F.regexp_replace(state["sentences"], rule["pattern"], rule["gaps"])
     found = F.when(left != state["sentences"], F.array_append(state["licenses"], rule["license"]))
     return F.struct(left.alias("sentences"), F.coalesce(found, state["licenses"]).alias("licenses"))
 
@@ -87,25 +101,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is empty or NULL has none.
     """
     sentences = F.filter(F.split("text", _SENTENCE_END), lambda s: s.rlike(_HINTS))
-    ids = F.filter(F.transform(sentences, _sentence_id), lambda s: s.isNotNull())
+    ids = F.flatten(F.transform(sentences, _phrase_ids))
     ids = F.when(F.col("text").rlike(_HINTS), ids)
     scanned = docs.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("license_sentences"))
-    rules = F.array(
-        *[
-            F.struct(
-                F.lit("^(.*?)" + "(?:.*?)".join(f" {s} " for s in names)).alias("pattern"), F.lit(name).alias("license")
-            )
-            for name, names in RULES
-        ]
-    )
+    signs = F.create_map(*[F.lit(x) for pair in _SIGNS.items() for x in pair])
     start = F.struct(
-        F.concat(F.lit(" "), F.array_join("license_sentences", "  "), F.lit(" ")).alias("sentences"),
+        F.array_join(F.transform("license_sentences", lambda name: signs[name]), "").alias("sentences"),
         F.array().cast("array<string>").alias("licenses"),
     )
+    rules = F.array(*[_rule(*rule) for rule in RULES])
     matched = F.when(F.size("license_sentences") > 0, F.aggregate(rules, start, _apply_rule))
     return scanned.withColumn("matched", matched).select(
         "doc_id",
         "license_sentences",
         F.coalesce(F.array_distinct("matched.licenses"), F.array().cast("array<string>")).alias("licenses"),
-        F.coalesce(F.trim("matched.sentences") != "", F.lit(False)).alias("unresolved"),
+        F.coalesce(F.col("matched.sentences") != "", F.lit(False)).alias("unresolved"),
     )

@@ -260,6 +260,72 @@ def test_licenses(spark):
     }
 
 
+#: The notices as their licences word them; names and years are made up.
+NOTICES = {
+    "MIT": """Copyright (c) 2001 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE.""",
+    "BSD-3-Clause": """/*
+ * Copyright 2001 Example Inc. All rights reserved
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *   * Redistributions of source code must retain the above copyright
+ * notice, this list of conditions and the following disclaimer.
+ *   * Redistributions in binary form must reproduce the above
+ * copyright notice in the documentation provided with the distribution.
+ *   * Neither the name of Example Inc. nor the names of its
+ * contributors may be used to endorse or promote products derived from
+ * this software without specific prior written permission.
+ *
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+ * "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+ */""",
+    "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at""",
+    "GPL": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "GPL 3": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "LGPL": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "SPDX tag": "// SPDX-License-Identifier: MIT",
+}
+
+
+def test_original_license_notices(spark):
+    rows = [(name, text) for name, text in NOTICES.items()]
+    rows += [("all", "\n\n".join([*NOTICES.values(), *NOTICES.values()]))]
+    got = by_id(scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")))
+    assert not any(r.unresolved for r in got.values())
+    assert all(name.removesuffix(" 3") in got[name].licenses for name in NOTICES)
+    assert set(got["all"].licenses) >= {name.removesuffix(" 3") for name in NOTICES}
+
+
 def _invented(rng, letters, n):
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n))
 
