@@ -15,14 +15,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Words that may stand between "licensed under" and the name of a licence, other licences among them.
+_BEFORE_NAME = (
+    r"(?:(?:the|an?|terms|conditions|and|or|of|either|both|any|later|version|v?[0-9]+|licen[sc]es?|gnu|lesser|library|affero|"
+    r"general|public|mozilla|apache|software|mit|expat|bsd|isc|a?l?gplv?[0-9]*|mpl|clause|style|new|revised|modified|"
+    r"simplified|permissive|free|open|source|standard|same|creative|commons|attribution|cc|by) ){0,20}?"
+)
+
+
+def _named(names: str) -> str:
+    """The phrase that puts any subject under one of the licences called ``names``."""
+    verb = r"(?<!not |never |longer )(?:licen[sc]ed|licen[sc]es|released|(?:re)?distributed|available|published|provided|offered)"
+    return rf"(?:{verb} (?:[a-z0-9]+ ){{0,6}}?under|governed by|spdx licen[sc]e identifier) {_BEFORE_NAME}(?:{names})"
+
+
 #: Id and phrase, as it stands anywhere in a normalised sentence: small letters and digits, other runs made one space.
 #: No phrase may reach over a sentence end, which is also a semicolon or a colon.
 SENTENCES = {
-    "named_mit": r"(released|licensed|distributed|available) under the (terms of the )?mit licen[sc]e",
-    "named_apache2": r"licensed under the apache licen[sc]e version 2 0( the licen[sc]e)?",
-    "named_gpl": r"this (work|program|software) is licensed under the gnu general public licen[sc]e version [0-9]+",
-    "named_cc": r"(this work is )?licensed under (a )?(cc|creative commons) (by|attribution).*",
-    "named_spdx": r"spdx licen[sc]e identifier [a-z0-9 ]+",
+    "named_mit": _named(r"(mit|expat) licen[sc]e|mit(?= style| x11| or| and|$)|(?<=identifier )mit"),
+    "named_apache2": _named(r"apache (software )?(licen[sc]e )?(version |v )?v?2|version 2( 0)? of the apache licen[sc]e"),
+    "named_apache": _named(r"(?<!version 2 of the )(?<!version 2 0 of the )apache (software )?licen[sc]e(?! (version |v )?v?2\b)"),
+    "named_gpl": _named(r"(?<!lesser |library |affero )(general public licen[sc]e|gpl(v?[0-9])?)"),
+    "named_lgpl": _named(r"(lesser|library) (general public licen[sc]e|gpl)|lgpl(v?[0-9])?"),
+    "named_agpl": _named(r"affero (general public licen[sc]e|gpl)|agpl(v?[0-9])?"),
+    "named_mpl2": _named(r"(mozilla public licen[sc]e|mpl) (version |v )?v?2"),
+    "named_bsd3": _named(r"bsd (3|three) clause|(3|three) clause bsd|(new|revised|modified) bsd"),
+    "named_bsd2": _named(r"bsd (2|two) clause|(2|two) clause bsd|simplified bsd"),
+    "named_bsd": _named(r"(?<!clause |new |revised |modified |simplified )bsd (style )?licen[sc]e"),
+    "named_isc": _named(r"isc licen[sc]e|(?<=identifier )isc"),
+    "named_cc": _named(r"(cc|creative commons) (by|attribution|zero|0|licen[sc]e)|cc0"),
+    "named_spdx": r"spdx licen[sc]e identifier [a-z0-9]+",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies",
     "mit_as_is": r"the software is provided as is without warranty of any kind express or implied",
@@ -49,17 +71,26 @@ RULES = [
     ("ISC", ["isc_grant", "isc_as_is"]),
     ("Apache-2.0", ["named_apache2", "apache_terms"]),
     ("Apache-2.0", ["named_apache2"]),
+    ("Apache", ["named_apache", "apache_terms"]),
+    ("Apache", ["named_apache"]),
     ("MIT", ["named_mit"]),
     ("LGPL", ["lgpl_terms"]),
+    ("LGPL", ["named_lgpl"]),
+    ("AGPL", ["named_agpl"]),
     ("GPL", ["gpl_terms"]),
     ("GPL", ["named_gpl"]),
     ("MPL-2.0", ["mpl_terms"]),
+    ("MPL-2.0", ["named_mpl2"]),
+    ("BSD-3-Clause", ["named_bsd3"]),
+    ("BSD-2-Clause", ["named_bsd2"]),
+    ("BSD", ["named_bsd"]),
+    ("ISC", ["named_isc"]),
     ("Creative Commons", ["named_cc"]),
     ("SPDX tag", ["named_spdx"]),
 ]
 
 #: A sentence without any of these words is none of the above.
-_HINTS = r"(?i)licen[sc]e|permi|redistribut|copyright|warrant|free software|endorse"
+_HINTS = r"(?is)licen[sc]e|permi|redistribut|copyright|warrant|free software|endorse|(?:released|distributed|available|published|provided|offered)\b.{0,60}?\bunder\s"
 #: The dot of "v. 2.0" and the colon of an SPDX tag end no sentence.
 _SENTENCE_END = r"(?i)(?<=[.;:!?])(?<!\bv\.)(?<!\bver\.)(?<!identifier:)\s+|\n\s*\n"
 

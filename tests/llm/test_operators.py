@@ -326,6 +326,29 @@ def test_original_license_notices(spark):
     assert set(got["all"].licenses) >= {name.removesuffix(" 3") for name in NOTICES}
 
 
+def test_named_licenses(spark):
+    wordings = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "The code in this folder has been released under the MIT licence, see below": ["MIT"],
+        "Our library is distributed under the terms of the GNU General Public License.": ["GPL"],
+        "Everything here is available under the GPLv3.": ["GPL"],
+        "The plugin is licensed under version 2 of the GNU Lesser General Public License": ["LGPL"],
+        "Licensed under either the Apache License, Version 2.0 or the MIT license at your option.": ["Apache-2.0", "MIT"],
+        "The group licenses this file to You under the Apache License, Version 2.0": ["Apache-2.0"],
+        "All tools are released under version 2.0 of the Apache License.": ["Apache-2.0"],
+        "These tools are released under the Apache License.": ["Apache"],
+        "Use of this source code is governed by a BSD-style license.": ["BSD"],
+        "The photographs are published under a Creative Commons licence.": ["Creative Commons"],
+        "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0", "SPDX tag"],
+        "This project is not licensed under the MIT License.": [],
+        "It was released under a licence compatible with the GPL.": [],
+        "The bridge was provided with lights under the roof.": [],
+    }
+    got = by_id(scan_licenses(spark.createDataFrame([(t, t) for t in wordings], "doc_id string, text string")))
+    assert {t: r.licenses for t, r in got.items()} == wordings
+    assert not any(r.unresolved for r in got.values())
+
+
 def _invented(rng, letters, n):
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n))
 
