@@ -217,6 +217,22 @@ def test_similar_lines(spark):
     }
 
 
+def test_lines_with_one_changed_character(spark):
+    """Made-up lines of 40 characters and addresses, each with a copy that differs in one character."""
+    rng, lines = random.Random(8), []
+    for i in range(60):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=38))
+        line = f"<{line}>"
+        at = rng.randrange(40)
+        lines += [line, f"{line[:at]}#{line[at + 1 :]}"]
+        address = "".join(rng.choices("abcdefghijklmnop/-", k=30))
+        lines += [f"http://example.org/{address}", f"https://example.org/{address}"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = by_id(remove_similar_lines(docs, Workspace(spark, "test")))
+    assert all(got[i].n_removed == 0 for i in range(0, len(lines), 2))
+    assert sum(got[i].n_removed for i in range(1, len(lines), 2)) >= 0.95 * len(lines) / 2
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     lines = [
         "https://example.org/archive/first-volume.html",
