@@ -2,9 +2,9 @@
 
 Learning counts letter trigrams per language over all given documents. A new
 document is a mixture: each of its words comes from one language, with a
-likelihood from its trigrams, and EM estimates the proportions. Of the sets
-made of the most likely languages, the one with the best likelihood after a
-penalty per language is chosen.
+likelihood from its trigrams, and EM estimates the proportions. Languages are
+added one by one, each time the one that raises the likelihood most, as long as
+the gain exceeds a penalty per language.
 """
 
 from __future__ import annotations
@@ -69,30 +69,52 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return names.tolist(), np.log(totals / totals.sum(axis=0)).astype(np.float32)
 
 
+def _fit(likelihood: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Proportions by EM, and log-likelihoods, of documents with ``n`` words each; every column has a part."""
+    first = np.cumsum(n) - n
+    share = np.full((len(n), likelihood.shape[1]), 1 / likelihood.shape[1])
+    for _ in range(ROUNDS):
+        joint = np.repeat(share, n, axis=0) * likelihood + 1e-300
+        share = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True), first) / n[:, None]
+    words = (np.repeat(share, n, axis=0) * likelihood).sum(axis=1)
+    return share, np.add.reduceat(np.log(words + 1e-300), first)
+
+
 def mixtures(likelihood: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Language proportions of documents, zero for languages outside the chosen set.
 
     ``likelihood`` has a row for each word, scaled so that its best language
     has 1; the words of document ``i`` start at ``first[i]``. Every document
-    has a word.
+    has a word. A set grows by the language that helps most until none is
+    worth its penalty; each document is decided by itself.
     """
-    n = np.diff(np.append(first, len(likelihood)))[:, None]
-    share = np.full((len(first), likelihood.shape[1]), 1 / likelihood.shape[1])
-    for _ in range(ROUNDS):
-        joint = np.repeat(share, n[:, 0], axis=0) * likelihood
-        share = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True), first) / n
-    rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
-    best, chosen = np.full(len(first), -np.inf), share
-    for size in range(1, likelihood.shape[1] + 1):
-        part = np.where(rank < size, share, 0)
-        part /= part.sum(axis=1, keepdims=True)
-        words = np.log((np.repeat(part, n[:, 0], axis=0) * likelihood).sum(axis=1) + 1e-300)
-        score = np.add.reduceat(words, first) - size * np.log(n[:, 0] + 1)
-        better = score > best
-        if not better.any():
-            break
-        best, chosen = np.where(better, score, best), np.where(better[:, None], part, chosen)
-    return chosen
+    n = np.diff(np.append(first, len(likelihood)))
+    penalty = np.log(n + 1)
+    alone = np.add.reduceat(np.log(likelihood + 1e-300), first)
+    chosen, best = alone.argmax(axis=1)[:, None], alone.max(axis=1)
+    share = np.zeros(alone.shape)
+    np.put_along_axis(share, chosen, 1.0, axis=1)
+    # Words have a likelihood of 1 at most, so no set gains more than what is missing.
+    open_ = np.flatnonzero(-best > penalty)
+    while len(open_) and chosen.shape[1] < likelihood.shape[1]:
+        gain, added = penalty.copy(), np.full(len(n), -1)
+        shares = np.zeros((len(n), chosen.shape[1] + 1))
+        for k in range(likelihood.shape[1]):
+            docs = open_[(chosen[open_] != k).all(axis=1)]
+            if len(docs):
+                columns = np.column_stack((chosen[docs], np.full(len(docs), k)))
+                words = np.repeat(first[docs] - np.cumsum(n[docs]) + n[docs], n[docs]) + np.arange(n[docs].sum())
+                part, fit = _fit(likelihood[words[:, None], np.repeat(columns, n[docs], axis=0)], n[docs])
+                better = fit - best[docs] > gain[docs]
+                docs = docs[better]
+                gain[docs], added[docs], shares[docs] = fit[better] - best[docs], k, part[better]
+        open_ = open_[added[open_] >= 0]
+        chosen = np.column_stack((chosen, added))
+        share[open_] = 0
+        share[open_[:, None], chosen[open_]] = shares[open_]
+        best[open_] += gain[open_]
+        open_ = open_[-best[open_] > penalty[open_]]
+    return share
 
 
 def _predict(names: list[str], model: np.ndarray):

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from cardknn.llm.components import connected_components
 from cardknn.llm.decontaminate import find_leaks
 from cardknn.llm.exact_dedup import DigestIndex, deduplicate
-from cardknn.llm.languages import identify_languages, learn_languages
+from cardknn.llm.languages import identify_languages, learn_languages, mixtures
 from cardknn.llm.licenses import scan_licenses
 from cardknn.llm.line_dedup import remove_similar_lines
 from cardknn.llm.near_dedup import near_duplicates
@@ -383,6 +383,29 @@ def test_languages(spark):
     assert [(got[i].lang_pred, got[i].score) for i in (101, 102, 103)] == [("und", 0.0)] * 3
 
 
+def _best_set(words):
+    """The set with the best penalised likelihood among all sets, its shares tried in steps of a hundredth."""
+    best = {}
+    for i in range(101):
+        for j in range(101 - i):
+            share = np.array([i, j, 100 - i - j]) / 100
+            score = np.log(words @ share + 1e-300).sum() - np.count_nonzero(share) * np.log(len(words) + 1)
+            best[score] = np.flatnonzero(share).tolist()
+    return best[max(best)]
+
+
+def test_languages_do_not_depend_on_other_documents():
+    """Made-up likelihoods: the second language explains the words of the first nearly as well."""
+    a, b, c, only_a = [1, 0.9, 1e-6], [1e-6, 1, 1e-6], [1e-6, 1e-6, 1], [1, 1e-3, 1e-6]
+    docs = [np.array(d) for d in ([a] * 60 + [c] * 10, [a] * 50 + [b] * 50, [a] * 5, [c] * 9 + [b] * 30 + [a] * 30)]
+    docs.append(np.array([only_a] * 30 + [b] * 30 + [c] * 9))
+    alone = [mixtures(d, np.array([0]))[0] for d in docs]
+    together = mixtures(np.concatenate(docs), np.cumsum([0, *map(len, docs[:-1])]))
+    assert np.allclose(alone, together)
+    assert [np.flatnonzero(s).tolist() for s in alone] == [_best_set(d) for d in docs] == [[0, 2], [1], [0], [1, 2], [0, 1, 2]]
+    assert np.allclose(alone[0], [6 / 7, 0, 1 / 7], atol=0.01)
+
+
 def test_quality_on_held_out_rows(spark):
     """Made-up junk: a sign behind every word."""
     rng = random.Random(6)
