@@ -21,6 +21,7 @@ from cardknn.llm.near_dedup import near_duplicates
 from cardknn.llm.packing import pack
 from cardknn.llm.quality import score_quality
 from cardknn.llm.repeats import remove_repeats
+from cardknn.llm.simhash import similar_fingerprints
 from cardknn.llm.workspace import Workspace
 from cardknn.sources.tables import read_table
 
@@ -80,3 +81,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has in the same or similar form."""
     return remove_similar_lines(read_table(spark, data_dir, "documents"), Workspace(spark, "similar_lines"))
+
+
+def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its component of nearly equal ones."""
+    return similar_fingerprints(read_table(spark, data_dir, "documents"), Workspace(spark, "fingerprints"))
