@@ -7,6 +7,7 @@ import pytest
 from cardknn.functions.hashing import split_u
 from cardknn.operators import knn
 from cardknn.operators.metrics import evaluate, tag_outcomes
+from cardknn.operators.ranks import number_in_order
 from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
 from cardknn.operators.splits import exact_quota_split, stratified_split
 from cardknn.sources import csv_lines
@@ -270,3 +271,14 @@ def test_exact_quota_matches_a_sort_of_all_rows(spark, bits, n0, n1, seed):
         quota = 7 * n // 10
         want.update({i: ("train" if rank < quota else "test") for rank, (_, i) in enumerate(ids)})
     assert got == want
+
+
+def test_positions_in_a_global_order(spark, tmp_path):
+    """One group holds nearly all rows; NULLs come first and form a group."""
+    rows = [("a", (i * 7) % 1000) for i in range(1000)] + [(None, 2), (None, None), ("b", 5)]
+    df = spark.createDataFrame(rows, "g string, x int").repartition(5)
+    found = {(r.g, r.x): r.position for r in number_in_order(df, ["g"], ["x"], str(tmp_path / "ranks")).collect()}
+    assert found == {("a", i): i for i in range(1000)} | {(None, None): 0, (None, 2): 1, ("b", 5): 0}
+    whole = number_in_order(df, [], ["x"], str(tmp_path / "whole")).orderBy("position").collect()
+    assert [r.position for r in whole] == list(range(1003))
+    assert [r.x for r in whole if r.x is not None] == sorted(x for _, x in rows if x is not None)
