@@ -147,11 +147,11 @@ def verify(manifest: Manifest, delivered: DataFrame, work: Workspace) -> DataFra
     proven = _descend(manifest.languages, requests, to_language, work, "path").withColumn("proof", F.reverse("path"))
 
     folded = F.aggregate("proof", F.col("found"), lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
-    root = manifest.top.roots.select(F.col("digest").alias("root"))
+    top = manifest.top.roots.first()
+    root = F.lit(top and top["digest"]).cast("string")
     subroots = manifest.languages.roots.select("tree", F.col("digest").alias("subroot"))
     return (
         proven.withColumn("folded_root", folded)
         .join(subroots, "tree")
-        .join(F.broadcast(root))  # one row
-        .select("doc_id", "leaf", "subroot", "root", "proof", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+        .select("doc_id", "leaf", "subroot", root.alias("root"), "proof", "folded_root", (F.col("folded_root") == root).alias("verified"))
     )
