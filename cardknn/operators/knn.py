@@ -114,7 +114,7 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
         total = np.zeros(len(rows))
         for j in range(qf.shape[1]):
             diff = qf[rows, j] - rf[cols, j]
-            total += diff * diff
+            total += np.where(np.isnan(diff), 0.0, diff * diff)
         return total
 
     def candidates(values, kk, tol):
@@ -179,7 +179,11 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
             x_values, x_start = np.unique(rx, return_index=True)
             x_end = np.r_[x_start[1:], n]
         rn = np.einsum("ij,ij->i", rf, rf)
-        qn = np.einsum("ij,ij->i", qf, qf)
+        present = ~np.isnan(qf)
+        gaps = not present.all()
+        known = np.where(present, qf, 0.0) if gaps else qf
+        rf_sq = (rf * rf).T if gaps else None
+        qn = np.einsum("ij,ij->i", known, known)
         rn_max = float(rn.max()) if n else 0.0
         rf_m2t = np.ascontiguousarray((-2.0 * rf).T)
         kk = min(k, n)
@@ -189,8 +193,8 @@ def _kernel(k: int, width: int, carry: list[tuple[str, T.DataType]], has_exclude
             e = min(s + chunk, len(q))
             # |r|^2 - 2 q.r: the squared distance less |q|^2, a per-row
             # constant that does not change the order within a row.
-            approx = qf[s:e] @ rf_m2t
-            approx += rn[None, :]
+            approx = known[s:e] @ rf_m2t
+            approx += present[s:e].astype(np.float64) @ rf_sq if gaps else rn[None, :]
             if has_exclude:
                 qxc = qx[s:e]
                 for v in np.unique(qxc):
@@ -264,8 +268,10 @@ def knn_join(
     ``partition_by``, ``id_col``, ``carry``, ``rank`` (1..k),
     ``neighbor_id``, ``neighbor_label``, ``distance``. Neighbours are ordered
     by (Euclidean distance, base id); a query row with fewer than k
-    eligible base rows gets them all. With ``require_base``, query rows
-    without any base row to search are an error rather than an empty answer.
+    eligible base rows gets them all. A NaN in a query row's features is a
+    missing value, which leaves that position out of its distances. With
+    ``require_base``, query rows without any base row to search are an error
+    rather than an empty answer.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -497,3 +503,29 @@ def vote_summary(neighbors: DataFrame, id_col: str, positive: int = 1) -> DataFr
         F.max(_packed_vote(F.col("votes"), F.col("neighbor_label"))).alias("_best"),
     )
     return summary.select(id_col, "fraud_votes", _unpacked_label("_best").alias("prediction"))
+
+
+def weighted_vote(neighbors: DataFrame, keys: Sequence[str], positive: int = 1) -> DataFrame:
+    """Votes weighted by inverse distance: ``keys``, ``prediction``, ``positive_share``.
+
+    Neighbours at distance 0 outvote all others and count equally. The label
+    with the larger total weight wins, the lower one if equal;
+    ``positive_share`` is the part of the weight that ``positive`` holds.
+    """
+    per_label = neighbors.groupBy(*keys, "neighbor_label").agg(
+        F.count_if(F.col("distance") == 0).cast("double").alias("same"),
+        F.sum(F.when(F.col("distance") > 0, 1 / F.col("distance")).otherwise(0.0)).alias("near"),
+    )
+    totals = per_label.groupBy(*keys).agg(
+        F.max("same").alias("same"), F.collect_list(F.struct("neighbor_label", "same", "near")).alias("labels")
+    )
+    weight = lambda x: F.when(F.col("same") > 0, x["same"]).otherwise(x["near"])
+    weights = F.transform("labels", lambda x: F.struct(weight(x).alias("weight"), (-x["neighbor_label"]).alias("mirrored")))
+    totals = totals.select(*keys, weights.alias("weights"))
+    add = lambda total, x: total + x["weight"]
+    held = F.filter("weights", lambda x: x["mirrored"] == -positive)
+    return totals.select(
+        *keys,
+        (-F.array_max("weights")["mirrored"]).alias("prediction"),
+        (F.aggregate(held, F.lit(0.0), add) / F.aggregate("weights", F.lit(0.0), add)).alias("positive_share"),
+    )

@@ -26,15 +26,15 @@ def number_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], pa
     """
     keys = [*by, *order]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    placed = store(ordered.withColumn("_at", F.monotonically_increasing_id()), path)
-    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    placed = store(ordered.withColumn("_row", F.monotonically_increasing_id()), path)
+    placed = placed.withColumn("_part", F.shiftright("_row", 33))
 
     # Within a partition, the rows of a group lie side by side.
-    runs = placed.groupBy("_part", *by).agg(F.min("_at").alias("_from"), F.count("*").alias("_rows"))
+    runs = placed.groupBy("_part", *by).agg(F.min("_row").alias("_from"), F.count("*").alias("_rows"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_from"))
-    runs = runs.select(F.col("_part").alias("_p"), *[F.col(c).alias(f"_{c}") for c in by], "_before")
+    runs = runs.select(F.col("_part").alias("_p"), *[F.col(c).alias(f"_of_{c}") for c in by], "_before")
     same = F.col("_part") == F.col("_p")
     for c in by:
-        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return placed.join(runs, same).select(*rows.columns, (F.col("_at") + F.col("_before")).alias("position"))
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return placed.join(runs, same).select(*rows.columns, (F.col("_row") + F.col("_before")).alias("position"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardknn.functions.dates import day_utc
 from cardknn.operators import knn
-from cardknn.operators.metrics import evaluate, evaluate_each, tag_outcomes
+from cardknn.operators.metrics import confusion_counts, evaluate, evaluate_each, ratios, tag_outcomes
 from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
 from cardknn.operators.splits import folds
 from cardknn.operators.transactions import assemble, scorable_transactions
@@ -127,6 +127,16 @@ def fraud_knn_evaluation_train_fit(spark: SparkSession, data_dir: str) -> DataFr
     return knn_command(split, out, k=K)
 
 
+def knn_distance_weighted_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship with closer neighbours counting more, and how well its fraud shares are calibrated."""
+    train, test = train_test(_split(spark, data_dir, "knn_distance_weighted_vote"))
+    neighbors = knn.knn_join(test, train, K, WIDTH, id_col="txn_id", carry=["label"])
+    voted = knn.weighted_vote(neighbors, ["txn_id", "label"])
+    error = F.col("positive_share") - F.col("label")
+    counts = voted.agg(*confusion_counts(), F.avg(error * error).alias("brier_score"))
+    return counts.select("tp", "fp", "fn", "tn", *ratios(), "brier_score")
+
+
 def _candidates(spark: SparkSession, ks: list[int]) -> DataFrame:
     return spark.createDataFrame([(k,) for k in ks], "k int")
 
@@ -233,6 +243,7 @@ __all__ = [
     "outcome_tags",
     "knn_metrics_by_merchant",
     "fraud_knn_evaluation_train_fit",
+    "knn_distance_weighted_vote",
     "knn_k_sweep",
     "leave_one_out_knn",
     "cross_validated_knn",

@@ -137,3 +137,16 @@ def test_classifying_without_training_rows_is_an_error(spark):
     with pytest.raises(ValueError, match="at least one base row"):
         knn_predictions(train, test, 3, 2)
     assert knn.knn_join(test, train, 1, 2, id_col="txn_id").count() == 0
+
+
+def test_requests_for_all_neighbours_form_no_pairs(spark, tmp_path):
+    """A k beyond the training rows: everyone votes, as the reference SQL has it."""
+    txns = pd.read_parquet(f"{data_dir('sf0.001')}/card_txns.parquet")
+    asked = pd.read_parquet(f"{data_dir('sf0.001')}/knn_runs.parquet")
+    asked.loc[asked.command.str.strip().str.lower() == "knn", "k"] = 2_000_000_000
+    txns.to_parquet(tmp_path / "card_txns.parquet")
+    asked.to_parquet(tmp_path / "knn_runs.parquet")
+    sql = (Path(runs.__file__).parent / "knn_evaluate_runs.sql").read_text()
+    found = runs.knn_evaluate_runs(spark, str(tmp_path))
+    assert_same_as_sql(found, duck(str(tmp_path)), sql)
+    assert "applyInPandas" not in found._jdf.queryExecution().toString()
