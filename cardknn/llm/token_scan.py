@@ -16,11 +16,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardknn.llm.workspace import Workspace
+
 BLOCK_TOKENS = 4_000_000
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, path = uri.partition(":")
+    if scheme in ("s3a", "s3n"):  # Hadoop's names for it
+        scheme, uri = "s3", f"s3:{path}"
     return fs.FileSystem.from_uri(f"{scheme}://{path}" if scheme == "file" and not path.startswith("//") else uri)
 
 
@@ -60,10 +64,14 @@ def count_tokens(spark: SparkSession, folder: str, dtype: str, end_id: int, bloc
     spread = blocks.select("path", "first", "last").repartition(spark.sparkContext.defaultParallelism * 4, "path", "first")
     found = spread.mapInArrow(_search(dtype, end_id), "file string, first long, last long, ends array<long>")
 
+    found = Workspace(spark, "token_scan").store(found, "blocks")
+
+    # The scan has one small row per block; the blocks' own ends stay where they are.
+    last = found.select("file", "first", "last", F.array_max("ends").alias("last_end"))
     earlier = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("file")
-    before = F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1).cast("long"))
-    stitched = found.withColumn("before", before).withColumn("size", F.max("last").over(whole))
+    before = F.coalesce(F.max("last_end").over(earlier), F.lit(-1).cast("long")).alias("before")
+    scanned = last.select("file", "first", before, F.max("last").over(Window.partitionBy("file")).alias("size"))
+    stitched = found.join(scanned, ["file", "first"])
     # What follows the last end id of a file is a document without an end.
     tail = F.coalesce(F.array_max("ends"), "before") < F.col("size") - 1
     closed = F.when((F.col("last") == F.col("size")) & tail, F.array_append("ends", F.col("size"))).otherwise(F.col("ends"))

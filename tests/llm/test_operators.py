@@ -217,6 +217,33 @@ def test_similar_lines(spark):
     }
 
 
+def test_documents_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(5, "first line\nonly here"), (5, "another one\nfirst line"), (5, "another one\nfirst line"), (7, "only here\nlast")]
+    found = remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string"), Workspace(spark, "test")).collect()
+    assert len(found) == len(rows)
+    kept = {line for r in found for line in r.kept_text.split("\n")}
+    assert kept == {"first line", "only here", "another one", "last"}
+    assert sum(r.n_removed for r in found if r.doc_id == 7) == 1
+
+
+def test_large_group_of_similar_lines(spark):
+    """Made-up copies of one line, each with a few words changed; they are connected through one another."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(60)]
+    lines = [" ".join("".join(rng.choices("klmnop", k=6)) if rng.random() < 0.05 else w for w in words) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    group, todo = {0}, [0]
+    while todo:
+        a = sets[todo.pop()]
+        near = {i for i, b in enumerate(sets) if i not in group and len(a & b) >= 0.75 * len(a | b)}
+        group |= near
+        todo += near
+    found = by_id(remove_similar_lines(docs, Workspace(spark, "test")))
+    removed = {i for i, r in found.items() if r.n_removed}
+    assert removed <= group - {0} and len(removed) >= 0.99 * (len(group) - 1)
+
+
 def test_lines_with_one_changed_character(spark):
     """Made-up lines of 40 characters and addresses, each with a copy that differs in one character."""
     rng, lines = random.Random(8), []
@@ -268,7 +295,7 @@ def test_licenses(spark):
     assert {i: (sorted(r.licenses), r.unresolved) for i, r in got.items()} == {
         1: (["BSD-3-Clause"], False),
         2: (["BSD-2-Clause"], False),
-        3: (["Creative Commons", "MIT"], False),
+        3: (["CC-BY-NC", "MIT"], False),
         4: ([], True),
         5: ([], False),
         6: ([], False),
@@ -314,21 +341,30 @@ REGARD TO THIS SOFTWARE.""",
     "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
 # you may not use this file except in compliance with the License.
 # You may obtain a copy of the License at""",
-    "GPL": """This program is free software; you can redistribute it and/or modify
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 2 of the License, or
 (at your option) any later version.""",
-    "GPL 3": """This program is free software: you can redistribute it and/or modify
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version.""",
-    "LGPL": """This library is free software; you can redistribute it and/or
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or
 modify it under the terms of the GNU Lesser General Public
 License as published by the Free Software Foundation; either
 version 2.1 of the License, or (at your option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it freely.
+1. The origin of this software must not be misrepresented.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "BSL-1.0": """Distributed under the Boost Software License, Version 1.0.
+(See accompanying file LICENSE_1_0.txt)""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License v2.0 which accompanies this distribution.""",
+    "EUPL": "Licensed under the EUPL, Version 1.2 only (the \"Licence\");",
     "SPDX tag": "// SPDX-License-Identifier: MIT",
 }
 
@@ -338,8 +374,25 @@ def test_original_license_notices(spark):
     rows += [("all", "\n\n".join([*NOTICES.values(), *NOTICES.values()]))]
     got = by_id(scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")))
     assert not any(r.unresolved for r in got.values())
-    assert all(name.removesuffix(" 3") in got[name].licenses for name in NOTICES)
-    assert set(got["all"].licenses) >= {name.removesuffix(" 3") for name in NOTICES}
+    assert all(name in got[name].licenses for name in NOTICES)
+    assert set(got["all"].licenses) >= set(NOTICES)
+
+
+def test_headings_tags_and_terms(spark):
+    wanted = {
+        "MIT License\n\nSome text": (["MIT"], False),
+        "License: MIT": (["MIT"], False),
+        "Released under CC BY-NC-SA 4.0.": (["CC-BY-NC-SA"], False),
+        "Licensed under the Creative Commons Attribution-ShareAlike 4.0 license": (["CC-BY-SA"], False),
+        "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], False),
+        "Distributed under the GPLv2 or later": (["GPL-2.0"], False),
+        "SPDX-License-Identifier: EPL-2.0": (["EPL-2.0", "SPDX tag"], False),
+        "Released under the Made Up License.": ([], True),
+        "Komm mit.": ([], False),
+    }
+    rows = list(enumerate(wanted))
+    got = by_id(scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {text: (got[i].licenses, got[i].unresolved) for i, text in rows} == wanted
 
 
 def test_named_licenses(spark):
@@ -347,7 +400,7 @@ def test_named_licenses(spark):
         "This project is licensed under the MIT License.": ["MIT"],
         "The code in this folder has been released under the MIT licence, see below": ["MIT"],
         "Our library is distributed under the terms of the GNU General Public License.": ["GPL"],
-        "Everything here is available under the GPLv3.": ["GPL"],
+        "Everything here is available under the GPLv3.": ["GPL-3.0"],
         "The plugin is licensed under version 2 of the GNU Lesser General Public License": ["LGPL"],
         "Licensed under either the Apache License, Version 2.0 or the MIT license at your option.": ["Apache-2.0", "MIT"],
         "The group licenses this file to You under the Apache License, Version 2.0": ["Apache-2.0"],
