@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cardknn.operators import knn
+from cardknn.plans import runs
+from tests.conftest import assert_same_as_sql, data_dir, duck
 
 
 def brute_force(q, r, k, exclude=None):
