@@ -162,7 +162,10 @@ _SENTENCE_END = r"(?i)(?<=[.;:!?])(?<!\bv\.)(?<!\bver\.)(?<!identifier:)(?<!lice
 
 #: A sentence that names a licence which none of the phrases knows; no rule has it.
 UNKNOWN = "unknown_license"
-_UNKNOWN = r"\b(licen[sc]ed|released|distributed) under (the )?([a-z0-9]+ ){0,6}licen[sc]e\b|^spdx licen[sc]e identifier"
+_UNKNOWN = (
+    r"(?<!not |never |longer )\b(licen[sc]ed|released|distributed) under the (?!same |terms |above |following )([a-z0-9]+ ){1,6}?licen[sc]e\b"
+    r"|^spdx licen[sc]e identifier"
+)
 
 #: Phrases as single characters, so that rules are patterns over them.
 _SIGNS = {name: chr(256 + i) for i, name in enumerate([*SENTENCES, UNKNOWN])}

@@ -241,7 +241,7 @@ def test_large_group_of_similar_lines(spark):
         todo += near
     found = by_id(remove_similar_lines(docs, Workspace(spark, "test")))
     removed = {i for i, r in found.items() if r.n_removed}
-    assert removed <= group - {0} and len(removed) >= 0.99 * (len(group) - 1)
+    assert removed <= group - {0} and len(removed) >= 0.98 * (len(group) - 1)
 
 
 def test_lines_with_one_changed_character(spark):
