@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,11 +148,10 @@ def test_classifying_without_training_rows_is_an_error(spark):
 
 def test_requests_for_all_neighbours_form_no_pairs(spark, tmp_path):
     """A k beyond the training rows: everyone votes, as the reference SQL has it."""
-    txns = pd.read_parquet(f"{data_dir('sf0.001')}/card_txns.parquet")
-    asked = pd.read_parquet(f"{data_dir('sf0.001')}/knn_runs.parquet")
-    asked.loc[asked.command.str.strip().str.lower() == "knn", "k"] = 2_000_000_000
-    txns.to_parquet(tmp_path / "card_txns.parquet")
-    asked.to_parquet(tmp_path / "knn_runs.parquet")
+    shutil.copyfile(f"{data_dir('sf0.001')}/card_txns.parquet", tmp_path / "card_txns.parquet")
+    asked = pq.read_table(f"{data_dir('sf0.001')}/knn_runs.parquet")
+    rows = [{**r, "k": 2_000_000_000} if r["command"].strip().lower() == "knn" else r for r in asked.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(rows, schema=asked.schema), tmp_path / "knn_runs.parquet")
     sql = (Path(runs.__file__).parent / "knn_evaluate_runs.sql").read_text()
     found = runs.knn_evaluate_runs(spark, str(tmp_path))
     assert_same_as_sql(found, duck(str(tmp_path)), sql)
