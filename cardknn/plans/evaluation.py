@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from cardknn.functions.dates import day_utc
 from cardknn.operators import knn
+from cardknn.operators.linear import linear_scores
 from cardknn.operators.metrics import confusion_counts, evaluate, evaluate_each, ratios, tag_outcomes
+from cardknn.operators.outliers import outlier_scores
 from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
 from cardknn.operators.splits import folds
 from cardknn.operators.transactions import assemble, scorable_transactions
+from cardknn.plans.feed import apply_stored_scaler
 from cardknn.plans.pipeline import knn_command, knn_predictions as predict_test, sample_command, scale_command, train_test
 from cardknn.plans.splitting import scale_and_sample, store_split, train_fitted_split
 from cardknn.schemas import FEATURES_29
@@ -251,3 +254,17 @@ __all__ = [
     "score_unlabelled_transactions",
     "nearest_fraud_distance",
 ]
+
+
+def linear_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of every test row by a linear model, a rival to kNN that stays cheap."""
+    out = job_dir(spark, "linear_fraud_scores")
+    train, test = train_test(scale_and_sample(spark, data_dir, out))
+    return linear_scores(train, test, FEATURES_29, out)
+
+
+def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How isolated every transaction with usable features is, whatever its label."""
+    out = job_dir(spark, "unusual_transactions")
+    scaled = store(apply_stored_scaler(spark, data_dir), f"{out}/scaled")
+    return outlier_scores(scaled, WIDTH, out)
