@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardknn.operators.scaler import fit_scaler, scaler_params, standardize
+from cardknn.operators.splits import TEST, TRAIN, stratified_split
+from cardknn.plans.pipeline import knn_command, scale_points
 from cardknn.schemas import FEATURES_29
 from cardknn.session import job_dir
 from cardknn.sources import csv_lines
+from cardknn.sources.labeled_text import read_label_first, write_label_first
+from cardknn.sources.stage_lines import TEST_FOLDER, TRAIN_FOLDER
 from cardknn.sources.storage import read_published, store
 from cardknn.sources.tables import read_table
 
@@ -115,3 +119,23 @@ def scale_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = standardize(accepted, "features", params, keep=["file_name", "line_no", "label"])
     scaled.write.mode("overwrite").parquet(f"{out}/scaled")
     return read_published(spark, f"{out}/scaled")
+
+
+def csv_fraud_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """scale, sample and knn in one job, from raw lines to the metrics report.
+
+    A line's id stands for the transaction id, so the result does not depend on
+    the files in which the lines landed. Train and test rows are handed over as
+    label-first text folders, from which the knn command reads them.
+    """
+    out = job_dir(spark, "csv_fraud_evaluation")
+    accepted = csv_lines.accepted_lines(_lines(spark, data_dir).withColumn("line_no", F.col("line_id")))
+    points = accepted.select(F.col("line_no").alias("txn_id"), "label", F.slice("features", 1, WIDTH).alias("features"))
+    scaled = scale_points(points, out, FEATURES_29, ["txn_id", "label"]).scaled
+    split = stratified_split(scaled, p=0.7, seed=42)
+    sides = []
+    for folder, side in ((TRAIN_FOLDER, TRAIN), (TEST_FOLDER, TEST)):
+        write_label_first(split.where(F.col("split") == side), f"{out}/{folder}", WIDTH, id_col="txn_id")
+        rows = read_label_first(spark, f"{out}/{folder}", WIDTH, with_id=True).withColumnRenamed("id", "txn_id")
+        sides.append(rows.withColumn("split", F.lit(side)))
+    return knn_command(sides[0].unionByName(sides[1]), out)
