@@ -6,6 +6,7 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -156,3 +157,26 @@ def test_requests_for_all_neighbours_form_no_pairs(spark, tmp_path):
     found = runs.knn_evaluate_runs(spark, str(tmp_path))
     assert_same_as_sql(found, duck(str(tmp_path)), sql)
     assert "applyInPandas" not in found._jdf.queryExecution().toString()
+
+
+def test_large_searches_ship_few_copies_of_each_row():
+    rows = 2_600_000
+    tiles, blocks = knn._grid(rows, rows, 48, knn.QUERY_TILE_ROWS, knn.BASE_BLOCK_ROWS)
+    assert tiles + blocks <= 40
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e100])
+def test_screening_misses_no_neighbour(spark, scale):
+    """Far outliers, copies and magnitudes beyond single precision; several spans of base rows."""
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((5000, 4))
+    points[::50] *= 1e6
+    points[1::7] = points[1]
+    points *= scale
+    frame = pd.DataFrame({f"_f{i}": points[:, i] for i in range(4)})
+    frame = frame.assign(_id=rng.permutation(5000), _label=0, _side=(np.arange(5000) >= 60).astype("int8"), _x=np.arange(5000) % 3)
+    found = knn._kernel(3, 4, [], True, ["_qid", "_rank", "_nid", "_nlabel", "_dist"])(frame)
+    got = found.sort_values(["_qid", "_rank"]).groupby("_qid")["_nid"].apply(list).to_dict()
+    rows = [(i, 0, f, x) for i, f, x in zip(frame["_id"].tolist(), points.tolist(), frame["_x"].tolist())]
+    want = brute_force([(i, f, x) for i, _, f, x in rows[:60]], rows[60:], 3, exclude=True)
+    assert got == {i: [neighbor for neighbor, _ in near] for i, near in want.items()}
