@@ -180,3 +180,23 @@ def test_screening_misses_no_neighbour(spark, scale):
     rows = [(i, 0, f, x) for i, f, x in zip(frame["_id"].tolist(), points.tolist(), frame["_x"].tolist())]
     want = brute_force([(i, f, x) for i, _, f, x in rows[:60]], rows[60:], 3, exclude=True)
     assert got == {i: [neighbor for neighbor, _ in near] for i, near in want.items()}
+
+
+def test_large_searches_hold_few_copies_of_each_row_at_once():
+    rows, k = 2_600_000, 3
+    limits = knn.QUERY_TILE_ROWS, knn.BASE_BLOCK_ROWS
+    part = -(-rows // knn._rounds(rows, rows, k, 48, *limits))
+    tiles, blocks = knn._grid(part, rows, 48, *limits)
+    assert tiles * rows + blocks * part <= 2 * (rows + rows)
+
+
+def test_searches_in_rounds_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(knn, "SHIPPED_ROWS", 10)
+    query, ref = _data(9, 40, 30, 3)
+    q = spark.createDataFrame([(i, f) for i, f, _ in query], "id bigint, features array<double>")
+    r = spark.createDataFrame([(i, lab, f) for i, lab, f, _ in ref], "id bigint, label int, features array<double>")
+    assert knn._rounds(40, 30, 4, 16, 10, 10) > 1
+    got = {}
+    for row in knn.knn_join(q, r, 4, 3, query_tile_rows=10, base_block_rows=10).orderBy("id", "rank").collect():
+        got.setdefault(row["id"], []).append((row["neighbor_id"], row["neighbor_label"]))
+    assert got == brute_force([(i, f, 0) for i, f, _ in query], [(i, lab, f, 0) for i, lab, f, _ in ref], 4)
