@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardknn.operators import knn
 from cardknn.plans import runs
+from cardknn.sources.storage import write_table
 from tests.conftest import assert_same_as_sql, data_dir, duck
 
 
@@ -185,7 +186,7 @@ def test_screening_misses_no_neighbour(spark, scale):
 def test_large_searches_hold_few_copies_of_each_row_at_once():
     rows, k = 2_600_000, 3
     limits = knn.QUERY_TILE_ROWS, knn.BASE_BLOCK_ROWS
-    part = -(-rows // knn._rounds(rows, rows, k, 48, *limits))
+    part = -(-rows // knn._rounds([(rows, rows)], k, 48, *limits))
     tiles, blocks = knn._grid(part, rows, 48, *limits)
     assert tiles * rows + blocks * part <= 2 * (rows + rows)
 
@@ -195,8 +196,23 @@ def test_searches_in_rounds_match_brute_force(spark, monkeypatch):
     query, ref = _data(9, 40, 30, 3)
     q = spark.createDataFrame([(i, f) for i, f, _ in query], "id bigint, features array<double>")
     r = spark.createDataFrame([(i, lab, f) for i, lab, f, _ in ref], "id bigint, label int, features array<double>")
-    assert knn._rounds(40, 30, 4, 16, 10, 10) > 1
+    assert knn._rounds([(40, 30)], 4, 16, 10, 10) > 1
     got = {}
     for row in knn.knn_join(q, r, 4, 3, query_tile_rows=10, base_block_rows=10).orderBy("id", "rank").collect():
         got.setdefault(row["id"], []).append((row["neighbor_id"], row["neighbor_label"]))
     assert got == brute_force([(i, f, 0) for i, f, _ in query], [(i, lab, f, 0) for i, lab, f, _ in ref], 4)
+
+
+def test_searches_within_keys_in_rounds_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(knn, "SHIPPED_ROWS", 10)
+    stored = []
+    monkeypatch.setattr(knn, "write_table", lambda df, path: (stored.append(path), write_table(df, path)))
+    _, ref = _data(10, 1, 60, 3)
+    r = spark.createDataFrame(ref, "id bigint, label int, features array<double>, grp int")
+    got = {}
+    for row in knn.knn_join(r, r, 2, 3, partition_by=["grp"], query_tile_rows=5, base_block_rows=5).orderBy("id", "rank").collect():
+        got.setdefault(row["id"], []).append((row["neighbor_id"], row["neighbor_label"]))
+    assert len(stored) > 1
+    for g in range(3):
+        rows = [x for x in ref if x[3] == g]
+        assert {x[0]: got[x[0]] for x in rows} == brute_force([(i, f, g) for i, _, f, _ in rows], rows, 2)
