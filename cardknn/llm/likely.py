@@ -1,0 +1,24 @@
+"""Leaves out rows that cannot find a partner in a join, before they are shuffled."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Rows of the filter; some 30 MB at most.
+FILTER_WORDS = 1 << 20
+
+
+def likely_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column``, a whole number, may be in that column of ``keys``; none that is there is lost.
+
+    A Bloom filter of one hash, as a table of at most ``FILTER_WORDS`` rows with
+    64 bits each. Its size does not grow with the data; beyond some ten million
+    keys it lets more rows through.
+    """
+    place = F.xxhash64(column, F.lit("filter"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(column), F.lit(64)).cast("int"))
+    word = F.pmod(place, F.lit(FILTER_WORDS))
+    known = keys.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    hit = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(known), hit, "left_semi")

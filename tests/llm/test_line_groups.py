@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from cardknn.llm.line_dedup import _similar_lines
+from pyspark.sql import functions as F
+
+from cardknn.llm.line_dedup import _close_pairs, _maps, _signatures, _similar_lines, _sketches
 from cardknn.llm.workspace import Workspace
 
 
@@ -23,3 +25,27 @@ def test_no_similar_lines_of_a_band_stay_apart(spark):
     groups = dict(map(tuple, _similar_lines(lines, Workspace(spark, "line-groups")).collect()))
     assert len(groups) == 215
     assert len(set(groups.values())) == 9
+
+
+def test_unlike_lines_are_told_apart_before_their_texts_are_compared(spark):
+    # Made up for the test: copies of one line in which two or seven words differ.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5))
+    first = [word() for _ in range(60)]
+    texts = []
+    for i in range(60):
+        copy = list(first)
+        for at in rng.sample(range(60), 2 if i < 20 else 7):
+            copy[at] = word()
+        texts.append(" ".join(copy))
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
+    marks = _maps(lines).join(_sketches(_signatures(lines)), "line_id")
+    ids = lines.select(F.col("line_id").alias("x"))
+    pairs = ids.join(ids.withColumnRenamed("x", "y"), F.col("x") < F.col("y"))
+    close = set(map(tuple, _close_pairs(pairs, marks).collect()))
+
+    shingles = [{text[at : at + 5] for at in range(len(text) - 4)} for text in texts]
+    share = {(a, b): len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) for b in range(60) for a in range(b)}
+    assert {pair for pair, s in share.items() if s >= 0.75} <= close
+    assert sum(s < 0.6 for s in share.values()) > 500
+    assert not [pair for pair in close if share[pair] < 0.55]
