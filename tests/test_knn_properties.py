@@ -216,3 +216,13 @@ def test_searches_within_keys_in_rounds_match_brute_force(spark, monkeypatch):
     for g in range(3):
         rows = [x for x in ref if x[3] == g]
         assert {x[0]: got[x[0]] for x in rows} == brute_force([(i, f, g) for i, _, f, _ in rows], rows, 2)
+
+
+def test_rounds_keep_every_core_busy_with_few_copies():
+    """Groups come in multiples of the cores, and copies stay below 1.5 times the rows."""
+    queries, bases, cores = 2_600_000, 2_600_000, 12
+    limits = knn.QUERY_TILE_ROWS, knn.BASE_BLOCK_ROWS
+    part = -(-queries // knn._rounds([(queries, bases)], 3, cores, *limits))
+    tiles, blocks = knn._grid(part, bases, cores, *limits)
+    assert tiles * blocks % cores == 0
+    assert tiles * bases + blocks * part <= 1.5 * (queries + bases)
