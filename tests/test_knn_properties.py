@@ -226,3 +226,13 @@ def test_rounds_keep_every_core_busy_with_few_copies():
     tiles, blocks = knn._grid(part, bases, cores, *limits)
     assert tiles * blocks % cores == 0
     assert tiles * bases + blocks * part <= 1.5 * (queries + bases)
+
+
+def test_votes_for_several_k_shuffle_each_neighbour_once(spark):
+    rows = [(i, rank, rank % 2) for i in range(20) for rank in range(1, 6)]
+    neighbors = spark.createDataFrame(rows, "id bigint, rank int, neighbor_label int")
+    found = knn.predict_for_each_k(neighbors, ["id"], [1, 2, 5])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert {(r["k"], r["prediction"]) for r in found.collect()} == {(1, 1), (2, 0), (5, 1)}
