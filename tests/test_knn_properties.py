@@ -236,3 +236,16 @@ def test_votes_for_several_k_shuffle_each_neighbour_once(spark):
     assert plan.count("Exchange") == 1
     assert plan.index("Generate") < plan.index("Exchange")
     assert {(r["k"], r["prediction"]) for r in found.collect()} == {(1, 1), (2, 0), (5, 1)}
+
+
+def test_query_rows_of_several_products_match_a_full_search():
+    """More query rows than one matrix product or one screen takes, the last one not full."""
+    rng = np.random.default_rng(12)
+    points = rng.standard_normal((3000, 5))
+    n_query = knn.SCREEN_QUERIES + knn.SCREEN_PRODUCT + 3
+    frame = pd.DataFrame({f"_f{i}": points[:, i] for i in range(5)})
+    frame = frame.assign(_id=np.arange(3000), _label=0, _side=(np.arange(3000) >= n_query).astype("int8"))
+    found = knn._kernel(3, 5, [], False, ["_qid", "_rank", "_nid", "_nlabel", "_dist"])(frame)
+    got = found.sort_values(["_qid", "_rank"])["_nid"].to_numpy().reshape(n_query, 3)
+    pairs = ((points[:n_query, None] - points[None, n_query:]) ** 2).sum(axis=2)
+    assert (got == n_query + np.argsort(pairs, axis=1)[:, :3]).all()
